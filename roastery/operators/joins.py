@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups larger than this many rows are joined by shuffle, not broadcast.
+LOOKUP_BROADCAST_ROWS = 1_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast only if it has at most ``max_rows`` rows.
+
+    The check is a ``limit(max_rows + 1).count()``, which stops reading once
+    the bound is passed.  Beyond the bound the plain DataFrame is returned and
+    Spark (with AQE's runtime statistics) chooses the join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -12,10 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators.contracts import contract_check
+from roastery.plans import analyses, intermediate, marts, quality, staging
 from roastery.plans.shop import Shop
 from roastery.schemas import model_schema
+from roastery.sources.raw import Sources, read_source, source_path
+from roastery.sources.seeds import read_seed_parquet, stacked_lookups
 from roastery.sources.storage import day_layout, warehouse_for
 
+# Day 1 of the shop's landing calendar.
+FIRST_DAY = "2029-10-01"
+# Default clock (UTC) for grading source freshness.
+FRESHNESS_CLOCK = "2029-12-30 00:00:00"
+# Raw tables with landing metadata.
+LANDED_TABLES = (
+    "raw_customers", "raw_products", "raw_orders", "raw_order_items", "raw_payments",
+    "raw_events", "customer_address_log", "order_status_log",
+)
+
 
 def _conform(df: DataFrame, model: str) -> DataFrame:
     """Project a read-back table onto the model's declared columns and types."""
@@ -110,3 +123,166 @@ def fct_events(spark: SparkSession, root: str) -> DataFrame:
 def agg_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Recompute the daily revenue summary and publish it as the stored result."""
     return warehouse_for(spark).publish("agg_daily_revenue", Shop(spark, root).agg_daily_revenue)
+
+
+# -- reports -------------------------------------------------------------------
+def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.top_customers(Shop(spark, root).dim_customers)
+
+
+def status_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.status_distribution(Shop(spark, root).stg_orders)
+
+
+def revenue_by_region_week(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    regions = analyses.customer_regions(shop.stg_customers, shop.raw("country_codes"))
+    return analyses.revenue_by_region_week(shop.fct_orders, regions)
+
+
+def date_spine(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.date_spine(Shop(spark, root).raw("raw_orders"), "ordered_at")
+
+
+def daily_revenue_filled(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    spine = analyses.date_spine(shop.stg_orders, "ordered_at")
+    return analyses.daily_revenue_filled(spine, shop.agg_daily_revenue)
+
+
+def category_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return analyses.category_revenue_daily(shop.fct_order_items, shop.stg_orders)
+
+
+def payment_fees_daily(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return analyses.payment_fees_daily(shop.stg_payments, shop.raw("payment_methods"))
+
+
+def daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.daily_active_customers(Shop(spark, root).fct_events)
+
+
+def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.approx_daily_visitors(Shop(spark, root).fct_events)
+
+
+def approx_ltv_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    values = marts.customer_values(shop.stg_customers, shop.customer_lifetime_value)
+    return analyses.approx_quantiles(values, "lifetime_value")
+
+
+def event_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.event_funnel_daily(Shop(spark, root).fct_events)
+
+
+def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.order_status_transitions(Shop(spark, root).raw("order_status_log"))
+
+
+def late_event_report(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.late_event_report(Shop(spark, root).raw("raw_events"), FIRST_DAY)
+
+
+def duplicate_events(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.duplicate_events(Shop(spark, root).raw("raw_events"))
+
+
+def union_relations(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return analyses.union_relations(
+        [("raw_orders", shop.raw("raw_orders")), ("order_status_log", shop.raw("order_status_log"))],
+        ["id", "log_id", "order_id", "customer_id", "status", "ordered_at", "updated_at",
+         "_synced_at", "_batch_day"],
+    )
+
+
+def column_values(spark: SparkSession, root: str) -> DataFrame:
+    return intermediate.column_values(Shop(spark, root).raw("payment_methods"), "payment_method")
+
+
+def dev_row_limit(
+    spark: SparkSession, root: str, target: str = "dev", enabled: bool = True, row_limit: int = 1000
+) -> DataFrame:
+    return staging.limit_in_dev(Shop(spark, root).stg_events, target, enabled, row_limit)
+
+
+# -- checks --------------------------------------------------------------------
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(Shop(spark, root))
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_accepted_values(Shop(spark, root))
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_relationships(Shop(spark, root))
+
+
+def check_positive_value(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_positive_value(Shop(spark, root))
+
+
+def check_accepted_range(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_accepted_range(Shop(spark, root).fct_orders)
+
+
+def check_between(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_between(Shop(spark, root).fct_orders)
+
+
+def check_payments_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return quality.check_payments_reconcile(shop.fct_orders, shop.int_order_payments)
+
+
+def check_expression(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_expression(Shop(spark, root).stg_orders)
+
+
+def check_equal_rowcount(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return quality.check_equal_rowcount(shop.fct_orders, shop.stg_orders)
+
+
+def check_suite(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_suite(Shop(spark, root))
+
+
+def store_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Store the failing order statuses as a table, replaced on every run."""
+    failures = quality.order_status_failures(Shop(spark, root).stg_orders)
+    return warehouse_for(spark).publish("accepted_values_stg_orders_status", failures)
+
+
+def source_freshness(spark: SparkSession, root: str, now: str = FRESHNESS_CLOCK) -> DataFrame:
+    sources = Sources(spark, root)
+    return quality.source_freshness({t: sources.table(t) for t in quality.FRESHNESS_TABLES}, now)
+
+
+def load_summary(spark: SparkSession, root: str) -> DataFrame:
+    sources = Sources(spark, root)
+    return quality.load_summary({t: sources.table(t) for t in LANDED_TABLES})
+
+
+def run_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Roll node results up per invocation and append them to the run log."""
+    audit = quality.run_audit(Sources(spark, root).table("run_results"))
+    warehouse = warehouse_for(spark)
+    warehouse.append("run_log", audit)
+    return warehouse.read_log("run_log")
+
+
+def source_scan(spark: SparkSession, root: str, name: str = "raw_orders") -> DataFrame:
+    return read_source(spark, root, name)
+
+
+def seed_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load both lookups with declared types, replacing earlier contents."""
+    warehouse = warehouse_for(spark)
+    countries = warehouse.publish("country_codes", read_seed_parquet(spark, source_path(root, "country_codes"), "country_codes"))
+    methods = warehouse.publish("payment_methods", read_seed_parquet(spark, source_path(root, "payment_methods"), "payment_methods"))
+    return stacked_lookups(countries, methods)

@@ -69,12 +69,17 @@ def _with_ltv_quartile(df: DataFrame) -> DataFrame:
     )
 
 
-def ltv_quartile(customers: DataFrame, lifetime_value: DataFrame) -> DataFrame:
-    """Every customer's lifetime value (0 when absent) and spending quartile."""
-    base = customers.select("customer_id").join(lifetime_value, "customer_id", "left").select(
+def customer_values(customers: DataFrame, lifetime_value: DataFrame) -> DataFrame:
+    """Every customer's lifetime value, 0 when absent or NULL."""
+    return customers.select("customer_id").join(lifetime_value, "customer_id", "left").select(
         "customer_id",
         F.coalesce(F.col("lifetime_value"), F.lit(0)).cast(MONEY).alias("lifetime_value"),
     )
+
+
+def ltv_quartile(customers: DataFrame, lifetime_value: DataFrame) -> DataFrame:
+    """Every customer's lifetime value (0 when absent) and spending quartile."""
+    base = customer_values(customers, lifetime_value)
     return _with_ltv_quartile(base).select("customer_id", "lifetime_value", "ltv_quartile")
 
 

@@ -8,11 +8,14 @@ the others return a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roastery.operators import scd2
 from roastery.operators.contracts import contract_check
-from roastery.plans import analyses, intermediate, marts, quality, staging
+from roastery.plans import analyses, history, intermediate, marts, quality, staging
 from roastery.plans.shop import Shop
 from roastery.schemas import model_schema
 from roastery.sources.raw import Sources, read_source, source_path
@@ -286,3 +289,54 @@ def seed_load(spark: SparkSession, root: str) -> DataFrame:
     countries = warehouse.publish("country_codes", read_seed_parquet(spark, source_path(root, "country_codes"), "country_codes"))
     methods = warehouse.publish("payment_methods", read_seed_parquet(spark, source_path(root, "payment_methods"), "payment_methods"))
     return stacked_lookups(countries, methods)
+
+
+# -- history -------------------------------------------------------------------
+def _customer_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.snap_customers(Sources(spark, root).table("customer_address_log"))
+
+
+def _order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.snap_order_status(Sources(spark, root).table("order_status_log"))
+
+
+def snap_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the daily address snapshots and store the history."""
+    return warehouse_for(spark).publish("snap_customers", _customer_history(spark, root))
+
+
+def snap_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the daily status snapshots and store the history."""
+    return warehouse_for(spark).publish("snap_order_status", _order_status_history(spark, root))
+
+
+def scd2_current(spark: SparkSession, root: str) -> DataFrame:
+    return scd2.current_versions(_customer_history(spark, root))
+
+
+def scd2_open_sentinel(spark: SparkSession, root: str) -> DataFrame:
+    return scd2.with_open_sentinel(_customer_history(spark, root))
+
+
+def scd2_as_of(spark: SparkSession, root: str, t: dt.datetime = history.AS_OF) -> DataFrame:
+    return scd2.as_of(_customer_history(spark, root), t)
+
+
+def customer_move_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.customer_move_history(_customer_history(spark, root))
+
+
+def order_lifecycle_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.order_lifecycle_history(_order_status_history(spark, root))
+
+
+def orders_with_customer_version(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return history.orders_with_customer_version(
+        shop.stg_orders, history.snap_customers(shop.raw("customer_address_log"))
+    )
+
+
+def table_diff(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return history.table_diff(shop.stg_orders, shop.raw("order_status_log"))

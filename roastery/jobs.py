@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from roastery.operators import scd2
 from roastery.operators.contracts import contract_check
-from roastery.plans import analyses, history, intermediate, marts, quality, staging
+from roastery.operators.microbatch import DayBatchedFact
+from roastery.plans import analyses, events, history, intermediate, marts, quality, staging
 from roastery.plans.shop import Shop
 from roastery.schemas import model_schema
 from roastery.sources.raw import Sources, read_source, source_path
@@ -340,3 +341,47 @@ def orders_with_customer_version(spark: SparkSession, root: str) -> DataFrame:
 def table_diff(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     return history.table_diff(shop.stg_orders, shop.raw("order_status_log"))
+
+
+# -- event day batches ---------------------------------------------------------
+def _event_fact(spark: SparkSession, name: str) -> DayBatchedFact:
+    return DayBatchedFact(
+        warehouse_for(spark), name,
+        lambda rows: events.event_batches(rows, keep_synced_at=True),
+        "event_ts", "event_date", "event_id",
+    )
+
+
+def fct_events_microbatch(
+    spark: SparkSession, root: str, begin: dt.date = events.BEGIN, now: dt.datetime = events.NOW
+) -> DataFrame:
+    """First build of the event fact as one replaceable batch per event day."""
+    fact = _event_fact(spark, "fct_events_microbatch")
+    fact.replace_window(Sources(spark, root).table("raw_events"), begin, now.date())
+    return _conform(fact.read(), "fct_events")
+
+
+def _store_lookback_replay(spark: SparkSession, root: str, name: str) -> DayBatchedFact:
+    fact = _event_fact(spark, name)
+    replay = events.lookback_replay(Sources(spark, root).table("raw_events"), keep_synced_at=True)
+    spark_days = [d.isoformat() for d in events.replayed_days()]
+    fact.warehouse.replace_partitions(
+        name, day_layout(replay, "event_date", "event_id"), "event_date", window_values=spark_days
+    )
+    return fact
+
+
+def fct_events_lookback(spark: SparkSession, root: str) -> DataFrame:
+    """The event fact after the daily runs with a one-day lookback."""
+    fact = _store_lookback_replay(spark, root, "fct_events_lookback")
+    return _conform(fact.read(), "fct_events")
+
+
+def fct_events_backfill(
+    spark: SparkSession, root: str,
+    start: dt.date = dt.date(2029, 11, 1), end: dt.date = dt.date(2029, 11, 8),
+) -> DataFrame:
+    """Backfill ``[start, end)`` of the daily-run event fact; other days untouched."""
+    fact = _store_lookback_replay(spark, root, "fct_events_backfill")
+    fact.backfill(Sources(spark, root).table("raw_events"), start, end)
+    return _conform(fact.read(), "fct_events")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roastery.operators import scd2
 from roastery.operators.contracts import contract_check
 from roastery.operators.microbatch import DayBatchedFact
-from roastery.plans import analyses, events, history, intermediate, marts, quality, staging
+from roastery.plans import analyses, build, events, history, intermediate, marts, quality, staging
 from roastery.plans.shop import Shop
 from roastery.schemas import model_schema
 from roastery.sources.raw import Sources, read_source, source_path
@@ -385,3 +385,9 @@ def fct_events_backfill(
     fact = _store_lookback_replay(spark, root, "fct_events_backfill")
     fact.backfill(Sources(spark, root).table("raw_events"), start, end)
     return _conform(fact.read(), "fct_events")
+
+
+# -- orchestrated runs ---------------------------------------------------------
+def full_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build everything from the raw tables into the session's warehouse."""
+    return build.full_build(spark, root, warehouse_for(spark))

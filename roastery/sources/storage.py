@@ -67,6 +67,12 @@ class _FS:
         finally:
             stream.close()
 
+    def remove_tree(self, path: str) -> None:
+        """Remove a folder; callers pass only folders they created in this run."""
+        p, fs = self._path(path)
+        if fs.exists(p):
+            fs.delete(p, True)
+
     def list_dirs(self, path: str) -> list[str]:
         p, fs = self._path(path)
         if not fs.exists(p):

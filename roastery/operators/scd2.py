@@ -65,28 +65,37 @@ def _snapshot(
     joined = open_.join(src, key, "full_outer")
     has_old = F.col("scd_id").isNotNull()
     has_new = F.col("_present").isNotNull()
-    old = [F.col(c) for c in cols]
-    new = [F.col(f"_n_{c}").alias(c) for c in cols]
-
-    unchanged = joined.where(has_old & has_new & ~changed).select(*out_cols)
-    closing = joined.where(has_old & has_new & changed).select(
-        key, *old, "valid_from", starts_at.alias("valid_to"), "scd_id"
-    )
-    opening = joined.where(has_new & (~has_old | changed)).select(
-        key, *new, starts_at.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to")
-    ).withColumn("scd_id", version_id(key))
-    vanished = joined.where(has_old & ~has_new)
-    if hard_deletes == "ignore":
-        vanished = vanished.select(*out_cols)
-    elif hard_deletes == "invalidate":
-        if run_at is None:
-            raise ValueError("invalidating deleted keys needs run_at")
-        vanished = vanished.select(key, *old, "valid_from", to_ntz(run_at).alias("valid_to"), "scd_id")
-    else:
+    if hard_deletes not in ("ignore", "invalidate"):
         raise ValueError(f"unknown hard_deletes mode {hard_deletes!r}")
-    return closed.select(*out_cols).unionByName(unchanged).unionByName(closing).unionByName(
-        opening.select(*out_cols)
-    ).unionByName(vanished)
+    if hard_deletes == "invalidate" and run_at is None:
+        raise ValueError("invalidating deleted keys needs run_at")
+
+    # Each joined row emits up to two versions in one pass: the old open
+    # version (kept, closed by a change, or closed because its key vanished)
+    # and a newly opened one.
+    changed_now = has_old & has_new & changed
+    vanished_now = has_old & ~has_new
+    old_end = (
+        F.when(changed_now, starts_at)
+        .when(vanished_now & F.lit(hard_deletes == "invalidate"),
+              to_ntz(run_at) if run_at is not None else F.lit(None).cast("timestamp_ntz"))
+        .otherwise(F.col("valid_to"))
+    )
+    old_row = F.struct(
+        has_old.alias("_keep"), F.col(key).alias(key), *[F.col(c).alias(c) for c in cols],
+        F.col("valid_from").alias("valid_from"), old_end.alias("valid_to"), F.col("scd_id").alias("scd_id"),
+    )
+    opens = has_new & (~has_old | changed)
+    new_row = F.struct(
+        opens.alias("_keep"), F.col(key).alias(key), *[F.col(f"_n_{c}").alias(c) for c in cols],
+        starts_at.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.lit(None).cast("string").alias("scd_id"),
+    )
+    emitted = joined.select(
+        F.explode(F.filter(F.array(old_row, new_row), lambda r: r["_keep"])).alias("_v")
+    ).select("_v.*").drop("_keep")
+    emitted = emitted.withColumn("scd_id", F.coalesce(F.col("scd_id"), version_id(key)))
+    return closed.select(*out_cols).unionByName(emitted.select(*out_cols))
 
 
 def snapshot_timestamp(

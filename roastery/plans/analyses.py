@@ -379,7 +379,7 @@ FROM pairs WHERE from_log IS NOT NULL GROUP BY 1, 2
 
 LATE_EVENT_REPORT_SQL = """
 WITH per_event AS (
-  SELECT id, arg_min(event_ts, _synced_at) AS event_ts, min(_batch_day) AS first_landing
+  SELECT id, arg_min_null(event_ts, _synced_at) AS event_ts, min(_batch_day) AS first_landing
   FROM raw_events GROUP BY id
 ), dated AS (
   SELECT CAST(event_ts AS DATE) AS event_date,

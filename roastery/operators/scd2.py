@@ -152,13 +152,14 @@ def _day_states(log: DataFrame, key: str, order: Sequence[str], cols: Sequence[s
 
     Rows landed before the first run count as day 1; rows after ``last_run``
     are never seen.  Identical copies do not matter to a maximum, so they need
-    no separate pass.
+    no separate pass.  Partial aggregation reduces a very active key to one
+    row per landing day and task before the shuffle; the windows that follow
+    see at most one row per key and day.
     """
     day = F.greatest(F.col(landing_col), F.lit(1))
     return (
         log.withColumn("_day", day)
         .where(F.col("_day") <= F.lit(last_run))
-        .repartition(key)
         .groupBy(key, "_day")
         .agg(F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols if c not in order])).alias("_s"))
     )

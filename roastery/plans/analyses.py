@@ -208,15 +208,12 @@ def event_funnel_daily(events: DataFrame) -> DataFrame:
 def order_status_transitions(status_log: DataFrame) -> DataFrame:
     """Count status transitions and their mean duration in hours.
 
-    One shuffle by ``order_id``: within each order, rows sorted by
-    (``updated_at``, ``log_id``) put identical copies next to each other, so
-    they are dropped by comparing with the previous row, and each remaining
-    row pairs with its predecessor under the same window.
+    Identical copies collapse in a ``distinct`` (combined map-side, so a hot
+    group of copies never reaches one task whole); each order's rows, sorted
+    by (``updated_at``, ``log_id``), then pair with their predecessor.
     """
+    single = status_log.select("order_id", "log_id", "status", "updated_at").distinct()
     w = Window.partitionBy("order_id").orderBy("updated_at", "log_id")
-    single = status_log.withColumn("_prev_log", F.lag("log_id").over(w)).where(
-        F.col("_prev_log").isNull() | (F.col("_prev_log") != F.col("log_id"))
-    )
     pairs = single.select(
         F.lag("status").over(w).alias("from_status"),
         F.col("status").alias("to_status"),
@@ -256,12 +253,12 @@ def late_event_report(raw_events: DataFrame, first_day: str) -> DataFrame:
 def duplicate_events(raw_events: DataFrame) -> DataFrame:
     """Events delivered more than once: copies, distinct landings and span.
 
-    Rows are hash-partitioned by id once; both the per-landing and per-event
-    aggregations then run without another shuffle.
+    Copies are first counted per (id, landing time) with map-side combining,
+    so even an event delivered a huge number of times shuffles one row per
+    task and landing; the per-event roll-up then reads those counts.
     """
     per_landing = (
         raw_events.select("id", "_synced_at")
-        .repartition("id")
         .groupBy("id", "_synced_at")
         .agg(F.count(F.lit(1)).alias("n"))
     )

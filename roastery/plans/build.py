@@ -21,7 +21,7 @@ from roastery.operators.microbatch import DayBatchedFact
 from roastery.plans import events as event_plans
 from roastery.plans import history, marts, orders_incremental, quality
 from roastery.plans.shop import Shop
-from roastery.schemas import MODEL_DDL, model_schema, raw_schema
+from roastery.schemas import model_schema, raw_schema
 from roastery.sources.landing import RawTables, apply_changes, latest_per_key
 from roastery.sources.raw import Sources
 from roastery.sources.storage import Warehouse, day_layout
@@ -209,15 +209,14 @@ def incremental_run(
                                 ["address", "city", "country_code"], ["updated_at", "_synced_at"])
         return _rows(warehouse.publish("customers", updated))
 
+    fact = orders_incremental.OrderFact(warehouse)
+
     def orders() -> int:
-        prior = warehouse.read("fct_orders") if warehouse.exists("fct_orders") else (
-            spark.createDataFrame([], MODEL_DDL["fct_orders"])
-        )
-        updated = orders_incremental.update_order_fact(
-            prior, shop.stg_orders, shop.stg_order_items, shop.stg_products, shop.stg_payments,
+        fresh = fact.update(
+            shop.stg_orders, shop.stg_order_items, shop.stg_products, shop.stg_payments,
             shop.payment_methods,
         )
-        return _rows(warehouse.publish("fct_orders", updated))
+        return _rows(fresh)
 
     def event_days() -> int:
         fact = DayBatchedFact(
@@ -229,12 +228,12 @@ def incremental_run(
         return None
 
     def daily_revenue() -> int:
-        return _rows(warehouse.publish("agg_daily_revenue", marts.agg_daily_revenue(warehouse.read("fct_orders"))))
+        return _rows(warehouse.publish("agg_daily_revenue", marts.agg_daily_revenue(fact.read())))
 
     log.timed("apply_changes:customers", "model", customers)
     log.timed("fct_orders", "model", orders)
     log.timed("fct_events", "model", event_days)
-    if warehouse.exists("fct_orders"):
+    if fact.exists():
         log.timed("agg_daily_revenue", "model", daily_revenue)
     return log.publish(warehouse)
 

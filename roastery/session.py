@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # MIN/MAX/COUNT without grouping answered from Parquet footers (high-water marks).
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 

@@ -208,6 +208,46 @@ class Warehouse:
             if folder in stored:
                 empty_batch.write.mode("overwrite").parquet(f"{path}/{folder}")
 
+    def delete_insert_partitions(
+        self, name: str, fresh: DataFrame, key: str, partition_col: str
+    ) -> list:
+        """Replace the rows of ``fresh``'s keys, rewriting only touched partitions.
+
+        A partition is touched when it holds a stored row with one of the
+        fresh keys, or receives a fresh row.  Finding stored rows reads only
+        the key and partition columns.  The touched partitions are rebuilt
+        (stored rows minus the fresh keys, plus the fresh rows) into a staging
+        folder first, so the rewrite never reads the files it replaces; a
+        partition left empty is cleared.  Returns the touched partition values.
+        """
+        keys = fresh.select(key).distinct()
+        touched_rows = fresh.select(partition_col)
+        if self.has_partitions(name):
+            stored = self.read_partitioned(name)
+            touched_rows = touched_rows.unionByName(
+                stored.select(key, partition_col).join(keys, key, "left_semi").select(partition_col)
+            )
+        touched = [r[0] for r in touched_rows.distinct().collect()]
+        if not touched:
+            return []
+        rebuilt = fresh
+        if self.has_partitions(name):
+            known = [v for v in touched if v is not None]
+            in_touched = F.col(partition_col).isin(known) if known else F.lit(False)
+            if None in touched:
+                in_touched = in_touched | F.col(partition_col).isNull()
+            kept = self.read_partitioned(name).where(in_touched).select(*fresh.columns)
+            rebuilt = kept.join(keys, key, "left_anti").unionByName(fresh)
+        staged = f"{self.table_path(name)}/_staging/{uuid.uuid4().hex}"
+        rebuilt.write.partitionBy(partition_col).parquet(staged)
+        restaged = self.spark.read.parquet(staged).select(*fresh.columns)
+        self.replace_partitions(
+            name, day_layout(restaged, partition_col, key), partition_col,
+            window_values=[str(v) for v in touched if v is not None],
+        )
+        self.fs.remove_tree(staged)
+        return touched
+
     # -- append-only logs ------------------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.partitioned_path(name))

@@ -253,3 +253,17 @@ def test_publish_refusal_keeps_the_previous_version(spark, scratch):
     assert [r[0] for r in wh.read("t").collect()] == [1]
     wh.publish("t", spark.createDataFrame([(3,)], "x int"))
     assert [r[0] for r in wh.read("t").collect()] == [3]
+
+
+def test_partition_delete_insert_moves_keys_and_clears_empty_partitions(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    ddl = "k bigint, v string, p int"
+    wh.delete_insert_partitions("t", spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 2)], ddl), "k", "p")
+    # Key 3 moves from partition 2 to 1 (partition 2 empties); key 4 is new.
+    touched = wh.delete_insert_partitions("t", spark.createDataFrame([(3, "c2", 1), (4, "d", 3)], ddl), "k", "p")
+    assert sorted(touched) == [1, 2, 3]
+    got = sorted(tuple(r) for r in wh.read_partitioned("t").select("k", "v", "p").collect())
+    assert got == [(1, "a", 1), (2, "b", 1), (3, "c2", 1), (4, "d", 3)]
+    again = wh.delete_insert_partitions("t", spark.createDataFrame([(3, "c2", 1), (4, "d", 3)], ddl), "k", "p")
+    assert sorted(again) == [1, 3]
+    assert sorted(tuple(r) for r in wh.read_partitioned("t").select("k", "v", "p").collect()) == got

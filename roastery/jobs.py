@@ -159,6 +159,15 @@ def category_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     return analyses.category_revenue_daily(shop.fct_order_items, shop.stg_orders)
 
 
+def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+    shop = Shop(spark, root)
+    return analyses.revenue_by_category_month(shop.fct_order_items, shop.stg_orders)
+
+
+def node_timings(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.node_timings(Sources(spark, root).table("run_results"))
+
+
 def payment_fees_daily(spark: SparkSession, root: str) -> DataFrame:
     shop = Shop(spark, root)
     return analyses.payment_fees_daily(shop.stg_payments, shop.raw("payment_methods"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roastery.functions.dates import day_number, hours_between, week_start
 from roastery.functions.money import MONEY, money
 from roastery.operators.joins import sized_broadcast
+from roastery.operators.rollup import metric_rollup
 
 # Funnel steps in order, with the event types that reach them.
 FUNNEL_STEPS = (
@@ -120,6 +121,34 @@ def category_revenue_daily(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_category_month(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Line revenue and units per product category and calendar month.
+
+    The revenue measure of the line fact, cancelled (and NULL-status) orders
+    excluded, rolled up by category and month; NULL categories form a group.
+    """
+    kept = lines.join(orders.select("order_id", "status"), "order_id").where(
+        F.col("status") != F.lit("cancelled")
+    )
+    return metric_rollup(
+        kept, "ordered_at", "month", ["category"],
+        [money(F.sum("item_revenue")).alias("revenue"), F.sum("quantity").cast("bigint").alias("units")],
+        period_col="month_start",
+    ).select("category", "month_start", "revenue", "units")
+
+
+def node_timings(results: DataFrame) -> DataFrame:
+    """Per node and resource type: runs that executed it, mean and slowest seconds.
+
+    Skipped nodes have no execution time and do not count as runs.
+    """
+    return results.groupBy("node_id", "resource_type").agg(
+        F.count("execution_seconds").alias("runs"),
+        F.avg("execution_seconds").alias("avg_seconds"),
+        F.max("execution_seconds").alias("max_seconds"),
+    )
+
+
 def payment_fees_daily(payments: DataFrame, methods: DataFrame) -> DataFrame:
     """Payments, amount and fees per known method and payment day.
 
@@ -331,6 +360,20 @@ WHERE o.status <> 'cancelled'
 GROUP BY 1, 2
 """
 
+REVENUE_BY_CATEGORY_MONTH_SQL = """
+SELECT i.category, CAST(date_trunc('month', i.ordered_at) AS DATE) AS month_start,
+       CAST(sum(i.item_revenue) AS DECIMAL(38,2)) AS revenue, CAST(sum(i.quantity) AS BIGINT) AS units
+FROM fct_order_items i JOIN stg_orders o ON i.order_id = o.order_id
+WHERE o.status <> 'cancelled'
+GROUP BY 1, 2
+"""
+
+NODE_TIMINGS_SQL = """
+SELECT node_id, resource_type, CAST(count(execution_seconds) AS BIGINT) AS runs,
+       avg(execution_seconds) AS avg_seconds, max(execution_seconds) AS max_seconds
+FROM run_results GROUP BY node_id, resource_type
+"""
+
 PAYMENT_FEES_DAILY_SQL = """
 SELECT CAST(p.paid_at AS DATE) AS paid_date, p.payment_method,
        CAST(count(*) AS BIGINT) AS payments,

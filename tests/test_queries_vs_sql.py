@@ -24,6 +24,10 @@ CASES.update({
     "daily_revenue_filled": (jobs.daily_revenue_filled, ref.standalone(analyses.DAILY_REVENUE_FILLED_SQL)),
     "category_revenue_daily": (jobs.category_revenue_daily, ref.standalone(analyses.CATEGORY_REVENUE_DAILY_SQL)),
     "payment_fees_daily": (jobs.payment_fees_daily, ref.standalone(analyses.PAYMENT_FEES_DAILY_SQL)),
+    "revenue_by_category_month": (
+        jobs.revenue_by_category_month, ref.standalone(analyses.REVENUE_BY_CATEGORY_MONTH_SQL)
+    ),
+    "node_timings": (jobs.node_timings, analyses.NODE_TIMINGS_SQL),
     "daily_active_customers": (jobs.daily_active_customers, ref.standalone(analyses.DAILY_ACTIVE_CUSTOMERS_SQL)),
     "event_funnel_daily": (jobs.event_funnel_daily, ref.standalone(analyses.EVENT_FUNNEL_DAILY_SQL)),
     "order_status_transitions": (jobs.order_status_transitions, analyses.ORDER_STATUS_TRANSITIONS_SQL),

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roastery.session import checkpoint_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -30,6 +32,7 @@ def global_rank(
     With ``total_col`` the table's row count is added too.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n_parts, *order)

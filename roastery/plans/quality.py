@@ -46,6 +46,12 @@ STAGING_KEYS = (
     ("stg_payments", "payment_id"),
     ("stg_events", "event_id"),
 )
+# Columns whose values must be positive.
+POSITIVE_COLUMNS = (
+    ("stg_products", "price"),
+    ("stg_order_items", "quantity"),
+    ("stg_payments", "amount"),
+)
 # Other columns that must always be filled.
 REQUIRED_COLUMNS = (
     ("stg_orders", "customer_id"),
@@ -174,16 +180,27 @@ def suite(shop: Shop) -> list[CheckResult]:
 
     ``failures`` is a one-row count: failing rows for row checks (NULLs,
     non-positive values) and failing values for value checks (duplicated
-    keys, unknown enum values, orphan keys).
+    keys, unknown enum values, orphan keys).  The row checks of one table
+    share a single aggregate pass over it.
     """
     out: list[CheckResult] = []
     for table, col in STAGING_KEYS:
         u = checks.unique(getattr(shop, table), table, col)
         out.append(CheckResult(f"unique:{table}.{col}", u.agg(F.count(F.lit(1)).alias("failures"))))
-    fused = {t: checks.null_counts(getattr(shop, t), t, cols) for t, cols in _not_null_columns().items()}
+
+    row_checks: dict[str, list[tuple[str, object]]] = {}
+    for table, col in STAGING_KEYS + REQUIRED_COLUMNS:
+        row_checks.setdefault(table, []).append((f"not_null:{table}.{col}", F.col(col).isNull()))
+    for table, col in POSITIVE_COLUMNS:
+        row_checks.setdefault(table, []).append((f"positive_value:{table}.{col}", F.col(col) <= 0))
+    fused = {}
+    for table, conds in row_checks.items():
+        counts = getattr(shop, table).agg(*[F.count_if(c).alias(f"_c{i}") for i, (_, c) in enumerate(conds)])
+        for i, (name, _) in enumerate(conds):
+            fused[name] = counts.select(F.col(f"_c{i}").alias("failures"))
     for table, col in STAGING_KEYS + REQUIRED_COLUMNS:
-        n = fused[table].where(F.col("column_name") == col).select(F.col("null_rows").alias("failures"))
-        out.append(CheckResult(f"not_null:{table}.{col}", n))
+        out.append(CheckResult(f"not_null:{table}.{col}", fused[f"not_null:{table}.{col}"]))
+
     av = [
         ("stg_orders.status", checks.accepted_values(shop.stg_orders, "stg_orders", "status", ORDER_STATUSES), "fail"),
         ("stg_events.event_type", checks.accepted_values(shop.stg_events, "stg_events", "event_type", EVENT_TYPES), "warn"),
@@ -192,8 +209,9 @@ def suite(shop: Shop) -> list[CheckResult]:
         out.append(CheckResult(f"accepted_values:{name}", df.agg(F.count(F.lit(1)).alias("failures")), severity))
     for name, df in _relationship_checks(shop, with_products=False):
         out.append(CheckResult(f"relationships:{name}", df.agg(F.count(F.lit(1)).alias("failures"))))
-    for name, df in _positive_checks(shop):
-        out.append(CheckResult(f"positive_value:{name}", df.agg(F.count(F.lit(1)).alias("failures"))))
+    for table, col in POSITIVE_COLUMNS:
+        name = f"positive_value:{table}.{col}"
+        out.append(CheckResult(name, fused[name]))
     return out
 
 
@@ -431,3 +449,40 @@ FROM (
   FROM ({latest})
 )
 """
+
+
+def check_suite_sql() -> str:
+    """DuckDB reference SQL of ``check_suite`` (expects the staging models)."""
+    parts = []
+    for table, col in STAGING_KEYS:
+        parts.append((f"unique:{table}.{col}", "fail",
+                      f"SELECT count(*) FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL "
+                      f"GROUP BY {col} HAVING count(*) > 1)"))
+    for table, col in STAGING_KEYS + REQUIRED_COLUMNS:
+        parts.append((f"not_null:{table}.{col}", "fail", f"SELECT count(*) FROM {table} WHERE {col} IS NULL"))
+    statuses = ", ".join(f"'{v}'" for v in ORDER_STATUSES)
+    types = ", ".join(f"'{v}'" for v in EVENT_TYPES)
+    parts.append(("accepted_values:stg_orders.status", "fail",
+                  f"SELECT count(DISTINCT status) FROM stg_orders WHERE status NOT IN ({statuses})"))
+    parts.append(("accepted_values:stg_events.event_type", "warn",
+                  f"SELECT count(DISTINCT event_type) FROM stg_events WHERE event_type NOT IN ({types})"))
+    rel = [
+        ("stg_orders.customer_id", "stg_orders", "customer_id", "stg_customers", "customer_id"),
+        ("stg_order_items.order_id", "stg_order_items", "order_id", "stg_orders", "order_id"),
+        ("stg_customers.country_code", "stg_customers", "country_code", "country_codes", "country_code"),
+        ("stg_payments.payment_method", "stg_payments", "payment_method", "payment_methods", "payment_method"),
+    ]
+    for name, child, col, parent, pcol in rel:
+        parts.append((f"relationships:{name}", "fail",
+                      f"SELECT count(DISTINCT {col}) FROM {child} WHERE {col} IS NOT NULL AND {col} NOT IN "
+                      f"(SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)"))
+    for table, col in POSITIVE_COLUMNS:
+        parts.append((f"positive_value:{table}.{col}", "fail", f"SELECT count(*) FROM {table} WHERE {col} <= 0"))
+    rows = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS check_name, CAST(({q}) AS BIGINT) AS failures, '{sev}' AS severity"
+        for name, sev, q in parts
+    )
+    return (
+        "SELECT check_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status "
+        f"FROM ({rows})"
+    )

@@ -45,6 +45,7 @@ CASES.update({
     "check_expression": (jobs.check_expression, ref.standalone(quality.CHECK_EXPRESSION_SQL)),
     "check_equal_rowcount": (jobs.check_equal_rowcount, ref.standalone(quality.CHECK_EQUAL_ROWCOUNT_SQL)),
     "store_failures": (jobs.store_failures, ref.standalone(quality.STORE_FAILURES_SQL)),
+    "check_suite": (jobs.check_suite, ref.standalone(quality.check_suite_sql())),
     "source_freshness": (jobs.source_freshness, quality.source_freshness_sql()),
     "load_summary": (jobs.load_summary, quality.LOAD_SUMMARY_SQL),
     "source_scan": (jobs.source_scan, "SELECT * FROM raw_orders"),

@@ -124,9 +124,12 @@ def fct_events(spark: SparkSession, root: str) -> DataFrame:
     return _conform(published, "fct_events")
 
 
-def agg_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute the daily revenue summary and publish it as the stored result."""
-    return warehouse_for(spark).publish("agg_daily_revenue", Shop(spark, root).agg_daily_revenue)
+def agg_daily_revenue(spark: SparkSession, root: str, on_configuration_change: str = "apply") -> DataFrame:
+    """Recompute the daily revenue summary and store it (refresh on demand)."""
+    return warehouse_for(spark).refresh(
+        "agg_daily_revenue", Shop(spark, root).agg_daily_revenue, "marts.agg_daily_revenue",
+        on_configuration_change,
+    )
 
 
 # -- reports -------------------------------------------------------------------

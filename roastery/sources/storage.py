@@ -13,6 +13,7 @@ disk, HDFS or an object store.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -20,6 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
+DEFINITION = "_DEFINITION"
+
+
+class DefinitionChanged(RuntimeError):
+    """A stored result's definition changed and the policy refuses to apply it."""
 
 
 class _FS:
@@ -156,6 +162,38 @@ class Warehouse:
         self.fs.write_text(f"{self.table_path(name)}/{POINTER}", version)
         return written
 
+    def refresh(
+        self,
+        name: str,
+        df: DataFrame,
+        definition: str,
+        on_configuration_change: str = "apply",
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Recompute a stored result, applying a changed definition by policy.
+
+        ``definition`` names the query that computes the result (with its
+        output schema it forms a fingerprint stored beside the table).  When
+        the fingerprint differs from the stored one: ``apply`` republishes
+        under the new definition, ``continue`` keeps the stored result as it
+        is, ``fail`` raises ``DefinitionChanged``.  An unchanged definition
+        is simply recomputed.
+        """
+        fingerprint = hashlib.md5(f"{definition}\n{df.schema.json()}".encode()).hexdigest()
+        marker = f"{self.table_path(name)}/{DEFINITION}"
+        if self.exists(name) and self.fs.exists(marker):
+            stored = self.fs.read_text(marker).strip()
+            if stored != fingerprint:
+                if on_configuration_change == "continue":
+                    return self.read(name)
+                if on_configuration_change == "fail":
+                    raise DefinitionChanged(f"{name}: definition changed; refresh refused")
+                if on_configuration_change != "apply":
+                    raise ValueError(f"unknown on_configuration_change {on_configuration_change!r}")
+        published = self.publish(name, df, check=check)
+        self.fs.write_text(marker, fingerprint)
+        return published
+
     # -- day-partitioned facts -------------------------------------------------
     def partitioned_path(self, name: str) -> str:
         return f"{self.table_path(name)}/data"

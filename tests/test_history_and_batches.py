@@ -267,3 +267,18 @@ def test_partition_delete_insert_moves_keys_and_clears_empty_partitions(spark, s
     again = wh.delete_insert_partitions("t", spark.createDataFrame([(3, "c2", 1), (4, "d", 3)], ddl), "k", "p")
     assert sorted(again) == [1, 3]
     assert sorted(tuple(r) for r in wh.read_partitioned("t").select("k", "v", "p").collect()) == got
+
+
+def test_refresh_applies_keeps_or_refuses_a_changed_definition(spark, scratch):
+    from roastery.sources.storage import DefinitionChanged
+
+    wh = Warehouse(spark, scratch)
+    v1 = spark.createDataFrame([(1,)], "x int")
+    wh.refresh("daily", v1, "sum of x")
+    wh.refresh("daily", spark.createDataFrame([(2,)], "x int"), "sum of x")
+    assert [r[0] for r in wh.read("daily").collect()] == [2]
+    changed = spark.createDataFrame([(3, 4)], "x int, y int")
+    assert [tuple(r) for r in wh.refresh("daily", changed, "x and y", "continue").collect()] == [(2,)]
+    with pytest.raises(DefinitionChanged):
+        wh.refresh("daily", changed, "x and y", "fail")
+    assert [tuple(r) for r in wh.refresh("daily", changed, "x and y", "apply").collect()] == [(3, 4)]

@@ -41,52 +41,64 @@ def _conform(df: DataFrame, model: str) -> DataFrame:
 
 # -- staging -------------------------------------------------------------------
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with title-cased names, lower-cased email and upper-cased country code."""
     return Shop(spark, root).stg_customers
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with the status lower-cased; update and landing times kept."""
     return Shop(spark, root).stg_orders
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products with the price in exact money."""
     return Shop(spark, root).stg_products
 
 
 def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with the paid unit price in exact money; orphans kept."""
     return Shop(spark, root).stg_order_items
 
 
 def stg_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments with the method lower-cased and the amount in exact money."""
     return Shop(spark, root).stg_payments
 
 
 def stg_events(spark: SparkSession, root: str) -> DataFrame:
+    """Clickstream rows renamed; anonymous events and every delivered copy kept."""
     return Shop(spark, root).stg_events
 
 
 # -- intermediate --------------------------------------------------------------
 def int_order_items_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines joined to their order and product, with line revenue at the price paid."""
     return Shop(spark, root).int_order_items_enriched
 
 
 def int_order_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, the total paid and one amount column per known payment method."""
     return Shop(spark, root).int_order_payments
 
 
 # -- marts ---------------------------------------------------------------------
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per order with lines, its revenue and number of items."""
     return Shop(spark, root).order_totals
 
 
 def customer_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, first and latest order time and order count, cancelled orders excluded."""
     return Shop(spark, root).customer_orders
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, payments on orders neither cancelled nor returned."""
     return Shop(spark, root).customer_lifetime_value
 
 
 def ltv_quartile(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's lifetime value and spending quartile (1 = top spenders)."""
     return Shop(spark, root).ltv_quartile
 
 
@@ -102,6 +114,7 @@ def dim_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products with a price tier (premium, standard, budget)."""
     return Shop(spark, root).dim_products
 
 
@@ -111,6 +124,7 @@ def fct_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Line-grain fact keyed by a stable hash of order and product."""
     return Shop(spark, root).fct_order_items
 
 
@@ -134,79 +148,96 @@ def agg_daily_revenue(spark: SparkSession, root: str, on_configuration_change: s
 
 # -- reports -------------------------------------------------------------------
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten customers with the highest lifetime value."""
     return analyses.top_customers(Shop(spark, root).dim_customers)
 
 
 def status_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per status, largest count first."""
     return analyses.status_distribution(Shop(spark, root).stg_orders)
 
 
 def revenue_by_region_week(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per customer region and Monday-based week."""
     shop = Shop(spark, root)
     regions = analyses.customer_regions(shop.stg_customers, shop.raw("country_codes"))
     return analyses.revenue_by_region_week(shop.fct_orders, regions)
 
 
 def date_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Every day from the first to the last order date."""
     return analyses.date_spine(Shop(spark, root).raw("raw_orders"), "ordered_at")
 
 
 def daily_revenue_filled(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue on a complete calendar, days without orders as zeros."""
     shop = Shop(spark, root)
     spine = analyses.date_spine(shop.stg_orders, "ordered_at")
     return analyses.daily_revenue_filled(spine, shop.agg_daily_revenue)
 
 
 def category_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue and orders per product category and order day."""
     shop = Shop(spark, root)
     return analyses.category_revenue_daily(shop.fct_order_items, shop.stg_orders)
 
 
 def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and units per product category and calendar month."""
     shop = Shop(spark, root)
     return analyses.revenue_by_category_month(shop.fct_order_items, shop.stg_orders)
 
 
 def node_timings(spark: SparkSession, root: str) -> DataFrame:
+    """Per build node, runs that executed it and its mean and slowest time."""
     return analyses.node_timings(Sources(spark, root).table("run_results"))
 
 
 def payment_fees_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, amount and processing fees per known method and payment day."""
     shop = Shop(spark, root)
     return analyses.payment_fees_daily(shop.stg_payments, shop.raw("payment_methods"))
 
 
 def daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day, distinct signed-in customers, events and anonymous events."""
     return analyses.daily_active_customers(Shop(spark, root).fct_events)
 
 
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day, an estimate of distinct signed-in customers (about 1% error)."""
     return analyses.approx_daily_visitors(Shop(spark, root).fct_events)
 
 
 def approx_ltv_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate percentiles of customer lifetime value."""
     shop = Shop(spark, root)
     values = marts.customer_values(shop.stg_customers, shop.customer_lifetime_value)
     return analyses.approx_quantiles(values, "lifetime_value")
 
 
 def event_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day, signed-in customers reaching view, search, cart and checkout."""
     return analyses.event_funnel_daily(Shop(spark, root).fct_events)
 
 
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Status transitions of orders with their count and mean duration in hours."""
     return analyses.order_status_transitions(Shop(spark, root).raw("order_status_log"))
 
 
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day, events that landed on time, a day late, or later."""
     return analyses.late_event_report(Shop(spark, root).raw("raw_events"), FIRST_DAY)
 
 
 def duplicate_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events delivered more than once, with copies, landings and delivery span."""
     return analyses.duplicate_events(Shop(spark, root).raw("raw_events"))
 
 
 def union_relations(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders and logged status versions stacked by column name."""
     shop = Shop(spark, root)
     return analyses.union_relations(
         [("raw_orders", shop.raw("raw_orders")), ("order_status_log", shop.raw("order_status_log"))],
@@ -216,55 +247,67 @@ def union_relations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_values(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered distinct payment methods of the lookup, numbered from 1."""
     return intermediate.column_values(Shop(spark, root).raw("payment_methods"), "payment_method")
 
 
 def dev_row_limit(
     spark: SparkSession, root: str, target: str = "dev", enabled: bool = True, row_limit: int = 1000
 ) -> DataFrame:
+    """The clickstream staging view, capped at ``row_limit`` rows in flagged development runs."""
     return staging.limit_in_dev(Shop(spark, root).stg_events, target, enabled, row_limit)
 
 
 # -- checks --------------------------------------------------------------------
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that must be filled and hold NULLs, with NULL row counts."""
     return quality.check_not_null(Shop(spark, root))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside the allowed sets of the enumerated columns."""
     return quality.check_accepted_values(Shop(spark, root))
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Child key values without a parent row."""
     return quality.check_relationships(Shop(spark, root))
 
 
 def check_positive_value(spark: SparkSession, root: str) -> DataFrame:
+    """Prices, quantities and payment amounts at or below zero."""
     return quality.check_positive_value(Shop(spark, root))
 
 
 def check_accepted_range(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with negative revenue."""
     return quality.check_accepted_range(Shop(spark, root).fct_orders)
 
 
 def check_between(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose paid amount lies outside 0 to 10,000."""
     return quality.check_between(Shop(spark, root).fct_orders)
 
 
 def check_payments_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Paid orders whose item revenue and payments differ by more than a cent."""
     shop = Shop(spark, root)
     return quality.check_payments_reconcile(shop.fct_orders, shop.int_order_payments)
 
 
 def check_expression(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose last update precedes their placement."""
     return quality.check_expression(Shop(spark, root).stg_orders)
 
 
 def check_equal_rowcount(spark: SparkSession, root: str) -> DataFrame:
+    """A row only when the order fact and staged orders differ in size."""
     shop = Shop(spark, root)
     return quality.check_equal_rowcount(shop.fct_orders, shop.stg_orders)
 
 
 def check_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Every configured check with its failure count and pass, warn or fail."""
     return quality.check_suite(Shop(spark, root))
 
 
@@ -275,11 +318,13 @@ def store_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, root: str, now: str = FRESHNESS_CLOCK) -> DataFrame:
+    """Each source graded pass, warn or error by the age of its latest landing."""
     sources = Sources(spark, root)
     return quality.source_freshness({t: sources.table(t) for t in quality.FRESHNESS_TABLES}, now)
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and landing days of every raw table."""
     sources = Sources(spark, root)
     return quality.load_summary({t: sources.table(t) for t in LANDED_TABLES})
 
@@ -293,6 +338,7 @@ def run_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_scan(spark: SparkSession, root: str, name: str = "raw_orders") -> DataFrame:
+    """A raw table read with its declared schema, rows unchanged."""
     return read_source(spark, root, name)
 
 
@@ -324,26 +370,32 @@ def snap_order_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd2_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current address version of every customer."""
     return scd2.current_versions(_customer_history(spark, root))
 
 
 def scd2_open_sentinel(spark: SparkSession, root: str) -> DataFrame:
+    """Customer address history with open versions ending at 9999-12-31."""
     return scd2.with_open_sentinel(_customer_history(spark, root))
 
 
 def scd2_as_of(spark: SparkSession, root: str, t: dt.datetime = history.AS_OF) -> DataFrame:
+    """Customer addresses as they stood at ``t``, flagged when later superseded."""
     return scd2.as_of(_customer_history(spark, root), t)
 
 
 def customer_move_history(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered address timelines of customers who moved."""
     return history.customer_move_history(_customer_history(spark, root))
 
 
 def order_lifecycle_history(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered status timelines of orders with at least three versions."""
     return history.order_lifecycle_history(_order_status_history(spark, root))
 
 
 def orders_with_customer_version(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with the customer address version valid when it was placed."""
     shop = Shop(spark, root)
     return history.orders_with_customer_version(
         shop.stg_orders, history.snap_customers(shop.raw("customer_address_log"))
@@ -351,6 +403,7 @@ def orders_with_customer_version(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose current status differs from the status rebuilt from the change log."""
     shop = Shop(spark, root)
     return history.table_diff(shop.stg_orders, shop.raw("order_status_log"))
 

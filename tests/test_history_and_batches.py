@@ -282,3 +282,19 @@ def test_refresh_applies_keeps_or_refuses_a_changed_definition(spark, scratch):
     with pytest.raises(DefinitionChanged):
         wh.refresh("daily", changed, "x and y", "fail")
     assert [tuple(r) for r in wh.refresh("daily", changed, "x and y", "apply").collect()] == [(3, 4)]
+
+
+def test_deleted_customer_that_returns_opens_a_new_version(spark):
+    log = _address_log(spark)
+    cols = list(history.CUSTOMER_COLS)
+    hist = history.snap_customers(log, last_run=5)
+    state = history.latest_states(log, "customer_id", history.CUSTOMER_COLS)
+    gone = scd2.snapshot_timestamp(
+        hist, state.where("customer_id <> 9"), "customer_id", cols, run_at=T(2029, 10, 10), hard_deletes="invalidate"
+    )
+    back = state.where("customer_id = 9").withColumn("updated_at", F.lit(T(2029, 10, 12)).cast("timestamp_ntz"))
+    returned = scd2.snapshot_timestamp(gone, back.unionByName(state.where("customer_id <> 9")), "customer_id", cols)
+    versions = returned.where("customer_id = 9").orderBy("valid_from").collect()
+    assert [(v["valid_from"], v["valid_to"]) for v in versions] == [
+        (T(2029, 10, 1), T(2029, 10, 10)), (T(2029, 10, 12), None),
+    ]

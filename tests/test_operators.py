@@ -221,3 +221,33 @@ def test_contract_reports_each_violation(spark):
     ]
     with pytest.raises(ContractViolation):
         enforce_contract(bad, contract, ["customer_id"])
+
+
+def test_freshness_limits_are_strict_and_empty_tables_error(spark):
+    now = "2029-12-30 00:00:00"
+    schema = "_synced_at timestamp"
+    tables = {
+        "raw_orders": spark.createDataFrame([(dt.datetime(2029, 12, 27, 0, 0),)], schema),    # exactly 72 h
+        "raw_events": spark.createDataFrame([(dt.datetime(2029, 12, 26, 23, 59),)], schema),  # just over 72 h
+        "raw_payments": spark.createDataFrame([(dt.datetime(2029, 12, 29, 0, 0),)], schema),  # exactly 24 h
+        "raw_customers": spark.createDataFrame([(dt.datetime(2029, 12, 20),)], schema),       # never errors
+        "order_status_log": spark.createDataFrame([], schema),
+    }
+    got = {r["table_name"]: (r["status"], r["age_hours"]) for r in quality.source_freshness(tables, now).collect()}
+    assert got["raw_orders"] == ("warn", 72.0)
+    assert got["raw_events"][0] == "error"
+    assert got["raw_payments"] == ("pass", 24.0)
+    assert got["raw_customers"][0] == "warn"
+    assert got["order_status_log"] == ("error", None)
+
+
+def test_run_audit_counts_outcomes(spark):
+    t = dt.datetime(2029, 12, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        ("a", "prod", "build", t, "success"), ("a", "prod", "build", t, "pass"), ("a", "prod", "build", t, "warn"),
+        ("a", "prod", "build", t, "error"), ("a", "prod", "build", t, "fail"), ("a", "prod", "build", t, "skipped"),
+        ("b", "dev", "test", t, "Pass"),
+    ]
+    df = spark.createDataFrame(rows, "invocation_id string, target_name string, command string, run_started_at timestamp, status string")
+    got = {r["invocation_id"]: (r["node_count"], r["ok_count"], r["error_count"]) for r in quality.run_audit(df).collect()}
+    assert got == {"a": (6, 3, 2), "b": (1, 0, 0)}

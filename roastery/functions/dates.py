@@ -32,7 +32,22 @@ def week_start(ts: Column | str) -> Column:
 
 
 def hours_between(later: Column | str, earlier: Column | str) -> Column:
-    """``later - earlier`` in hours, as a double, for NTZ or zoned timestamps."""
-    return (
-        F.unix_micros(_col(later).cast("timestamp")) - F.unix_micros(_col(earlier).cast("timestamp"))
-    ).cast("double") / F.lit(3_600_000_000.0)
+    """``later - earlier`` in hours, as a double, for NTZ or zoned timestamps.
+
+    Counted in microseconds, so the session time zone plays no part.
+    """
+    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)).cast("double") / F.lit(3_600_000_000.0)
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz``, zone-free."""
+    return F.timestamp_diff("MICROSECOND", to_ntz("1970-01-01 00:00:00"), _col(ts))
+
+
+def utc_instant(value: str | dt.datetime) -> Column:
+    """A ``timestamp`` literal for an instant given in UTC, whatever the session zone."""
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        value = value.isoformat(sep=" ")
+    return F.to_timestamp(F.lit(f"{str(value).replace('T', ' ')}Z"), "yyyy-MM-dd HH:mm[:ss][.SSSSSS]X")

@@ -333,8 +333,11 @@ def run_audit(spark: SparkSession, root: str) -> DataFrame:
     """Roll node results up per invocation and append them to the run log."""
     audit = quality.run_audit(Sources(spark, root).table("run_results"))
     warehouse = warehouse_for(spark)
-    warehouse.append("run_log", audit)
-    return warehouse.read_log("run_log")
+    # Stage the roll-up once, so the rows appended and the rows returned carry
+    # the same finish time.
+    staged = warehouse.publish("run_audit_batch", audit)
+    warehouse.append("run_log", staged)
+    return staged
 
 
 def source_scan(spark: SparkSession, root: str, name: str = "raw_orders") -> DataFrame:

@@ -15,7 +15,8 @@ def period_start(ts: Column | str, grain: str) -> Column:
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(F.date_trunc(grain, c.cast("timestamp")))
+    day = F.to_date(c)
+    return day if grain == "day" else F.trunc(day, grain)
 
 
 def metric_rollup(

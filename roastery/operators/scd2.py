@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastery.functions.dates import to_ntz
+from roastery.functions.dates import epoch_micros, to_ntz
 
 # Far-future end of open versions, for readers that cannot handle NULL.
 OPEN_SENTINEL = dt.datetime(9999, 12, 31)
@@ -33,9 +33,7 @@ HISTORY_COLS = ("valid_from", "valid_to", "scd_id")
 
 def version_id(key: str, valid_from: str = "valid_from") -> Column:
     """Stable text id of a version: MD5 of the key and start (epoch micros)."""
-    return F.md5(F.concat_ws(
-        "-", F.col(key).cast("string"), F.unix_micros(F.col(valid_from).cast("timestamp")).cast("string")
-    ))
+    return F.md5(F.concat_ws("-", F.col(key).cast("string"), epoch_micros(valid_from).cast("string")))
 
 
 def _differs(a: Column, b: Column) -> Column:

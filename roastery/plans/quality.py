@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roastery.functions.dates import hours_between
+from roastery.functions.dates import hours_between, utc_instant
 from roastery.operators import checks
 from roastery.plans.shop import Shop
 
@@ -257,7 +257,7 @@ def source_freshness(tables: dict[str, DataFrame], now: dt.datetime | str) -> Da
     ``now`` is a UTC instant.  Strictly older than a limit fails it; an empty
     table is an error.  One aggregate per table, stacked into one job.
     """
-    now_col = F.lit(str(now)).cast("timestamp")
+    now_col = utc_instant(now)
     out = None
     for name, df in tables.items():
         latest = df.agg(F.max("_synced_at").alias("max_synced_at")).select(

@@ -66,18 +66,17 @@ def local_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stream progress.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder).  A session without one is a configuration error: on a
-    cluster a machine-local folder would not survive the loss of an executor.
+    Read from the session: the context's checkpoint folder, else
+    ``spark.checkpoint.dir``.  When neither is set, a ``_checkpoints`` folder
+    under the session's table folder (``spark.sql.warehouse.dir``, shared
+    storage on a cluster) is set on the context and used.
     """
-    configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            spark.sparkContext.setCheckpointDir(configured)
-            configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder"
-        )
-    return configured
+    sc = spark.sparkContext
+    configured = sc.getCheckpointDir()
+    if configured:
+        return configured
+    chosen = spark.conf.get("spark.checkpoint.dir", None)
+    if not chosen:
+        chosen = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(chosen)
+    return sc.getCheckpointDir()

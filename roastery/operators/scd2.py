@@ -29,6 +29,10 @@ from roastery.functions.dates import epoch_micros, to_ntz
 # Far-future end of open versions, for readers that cannot handle NULL.
 OPEN_SENTINEL = dt.datetime(9999, 12, 31)
 HISTORY_COLS = ("valid_from", "valid_to", "scd_id")
+# What a snapshot run does with open versions whose key left the source:
+# keep them open, close them at the run time, or close them and add a
+# version flagged ``is_deleted``.
+HARD_DELETE_MODES = ("ignore", "invalidate", "new_record")
 
 
 def version_id(key: str, valid_from: str = "valid_from") -> Column:
@@ -57,40 +61,62 @@ def _snapshot(
     run_at: dt.datetime | None,
     hard_deletes: str,
 ) -> DataFrame:
-    out_cols = [key, *cols, *HISTORY_COLS]
+    if hard_deletes not in HARD_DELETE_MODES:
+        raise ValueError(f"unknown hard_deletes mode {hard_deletes!r}")
+    if hard_deletes != "ignore" and run_at is None:
+        raise ValueError(f"hard_deletes={hard_deletes} needs run_at")
+    flagged = hard_deletes == "new_record" or "is_deleted" in history.columns
+    if flagged and "is_deleted" not in history.columns:
+        history = history.withColumn("is_deleted", F.lit(False))
+    out_cols = [key, *cols, *HISTORY_COLS] + (["is_deleted"] if flagged else [])
     open_, closed = _split(history)
     src = source.select(key, *[F.col(c).alias(f"_n_{c}") for c in cols], F.lit(True).alias("_present"))
     joined = open_.join(src, key, "full_outer")
     has_old = F.col("scd_id").isNotNull()
     has_new = F.col("_present").isNotNull()
-    if hard_deletes not in ("ignore", "invalidate"):
-        raise ValueError(f"unknown hard_deletes mode {hard_deletes!r}")
-    if hard_deletes == "invalidate" and run_at is None:
-        raise ValueError("invalidating deleted keys needs run_at")
+    was_deleted = F.coalesce(F.col("is_deleted"), F.lit(False)) if flagged else F.lit(False)
+    run_at_col = to_ntz(run_at) if run_at is not None else F.lit(None).cast("timestamp_ntz")
 
     # Each joined row emits up to two versions in one pass: the old open
     # version (kept, closed by a change, or closed because its key vanished)
-    # and a newly opened one.
-    changed_now = has_old & has_new & changed
-    vanished_now = has_old & ~has_new
+    # and a newly opened one (a change, a new or returning key, or a
+    # deletion record).  A key returning after a deletion record reopens.
+    changed_now = has_old & has_new & (changed | was_deleted)
+    vanished_now = has_old & ~has_new & ~was_deleted
+    # A key returning after a deletion record starts no earlier than this
+    # run, so the deletion version and the new one adjoin.
+    returning = has_old & has_new & was_deleted
+    starts_at = F.when(
+        returning, F.greatest(starts_at, F.coalesce(run_at_col, F.col("valid_from")))
+    ).otherwise(starts_at)
+    closes_on_delete = vanished_now & F.lit(hard_deletes != "ignore")
     old_end = (
         F.when(changed_now, starts_at)
-        .when(vanished_now & F.lit(hard_deletes == "invalidate"),
-              to_ntz(run_at) if run_at is not None else F.lit(None).cast("timestamp_ntz"))
+        .when(closes_on_delete, run_at_col)
         .otherwise(F.col("valid_to"))
     )
+    extra_old = [F.col("is_deleted").alias("is_deleted")] if flagged else []
     old_row = F.struct(
         has_old.alias("_keep"), F.col(key).alias(key), *[F.col(c).alias(c) for c in cols],
         F.col("valid_from").alias("valid_from"), old_end.alias("valid_to"), F.col("scd_id").alias("scd_id"),
+        *extra_old,
     )
-    opens = has_new & (~has_old | changed)
+    opens = has_new & (~has_old | changed_now)
+    extra_new = [F.lit(False).alias("is_deleted")] if flagged else []
     new_row = F.struct(
         opens.alias("_keep"), F.col(key).alias(key), *[F.col(f"_n_{c}").alias(c) for c in cols],
         starts_at.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        F.lit(None).cast("string").alias("scd_id"),
+        F.lit(None).cast("string").alias("scd_id"), *extra_new,
     )
+    versions = [old_row, new_row]
+    if hard_deletes == "new_record":
+        versions.append(F.struct(
+            vanished_now.alias("_keep"), F.col(key).alias(key), *[F.col(c).alias(c) for c in cols],
+            run_at_col.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+            F.lit(None).cast("string").alias("scd_id"), F.lit(True).alias("is_deleted"),
+        ))
     emitted = joined.select(
-        F.explode(F.filter(F.array(old_row, new_row), lambda r: r["_keep"])).alias("_v")
+        F.explode(F.filter(F.array(*versions), lambda r: r["_keep"])).alias("_v")
     ).select("_v.*").drop("_keep")
     emitted = emitted.withColumn("scd_id", F.coalesce(F.col("scd_id"), version_id(key)))
     return closed.select(*out_cols).unionByName(emitted.select(*out_cols))
@@ -110,8 +136,9 @@ def snapshot_timestamp(
     ``cols`` must include ``updated_at``.  A key whose ``updated_at`` moved
     forward closes its open version at the new ``updated_at`` and opens one
     from it; a new key opens a version from its ``updated_at``.  Keys missing
-    from the source stay open (``ignore``) or close at ``run_at``
-    (``invalidate``).
+    from the source stay open (``ignore``), close at ``run_at``
+    (``invalidate``), or close and gain an open ``is_deleted`` version from
+    ``run_at`` (``new_record``).
     """
     changed = F.col(f"_n_{updated_at}") > F.col(updated_at)
     return _snapshot(history, source, key, cols, changed, F.col(f"_n_{updated_at}"), run_at, hard_deletes)

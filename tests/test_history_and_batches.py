@@ -298,3 +298,27 @@ def test_deleted_customer_that_returns_opens_a_new_version(spark):
     assert [(v["valid_from"], v["valid_to"]) for v in versions] == [
         (T(2029, 10, 1), T(2029, 10, 10)), (T(2029, 10, 12), None),
     ]
+
+
+def test_hard_deletes_new_record_adds_a_deletion_version_and_reopens(spark):
+    log = _address_log(spark)
+    cols = list(history.CUSTOMER_COLS)
+    hist = history.snap_customers(log, last_run=5)
+    state = history.latest_states(log, "customer_id", history.CUSTOMER_COLS)
+    run_at = T(2029, 10, 10)
+    gone = scd2.snapshot_timestamp(
+        hist, state.where("customer_id <> 42"), "customer_id", cols, run_at=run_at, hard_deletes="new_record"
+    )
+    v42 = gone.where("customer_id = 42").orderBy("valid_from").collect()
+    assert [(v["address"], v["valid_to"], v["is_deleted"]) for v in v42] == [
+        ("Rua A", T(2029, 10, 3, 16, 2), False), ("Rua B", run_at, False), ("Rua B", None, True),
+    ]
+    # Still missing at the next run: nothing changes.
+    again = scd2.snapshot_timestamp(
+        gone, state.where("customer_id <> 42"), "customer_id", cols, run_at=T(2029, 10, 11), hard_deletes="new_record"
+    )
+    assert _rows(again) == _rows(gone)
+    back = scd2.snapshot_timestamp(gone, state, "customer_id", cols, run_at=T(2029, 10, 12), hard_deletes="new_record")
+    v42 = back.where("customer_id = 42").orderBy("valid_from").collect()
+    assert v42[-1]["is_deleted"] is False and v42[-1]["valid_to"] is None
+    assert v42[-2]["is_deleted"] is True and v42[-2]["valid_to"] == v42[-1]["valid_from"]

@@ -11,6 +11,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,10 @@ from roastery.sources.landing import RawTables, apply_changes, latest_per_key
 from roastery.sources.raw import Sources
 from roastery.sources.storage import Warehouse, day_layout
 
+# Independent steps of a run are submitted from this many threads; Spark
+# schedules their jobs side by side.
+THREADS = 4
+
 RESULT_DDL = (
     "result_id bigint, invocation_id string, target_name string, command string, "
     "run_started_at timestamp, node_id string, resource_type string, status string, "
@@ -91,13 +96,21 @@ class RunLog:
         return results
 
 
+def run_parallel(steps: list[Callable[[], object]], threads: int = THREADS) -> None:
+    """Run independent steps from a thread pool and wait for all of them."""
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def _rows(df: DataFrame) -> int:
     """Row count of a written table, answered from Parquet footers."""
     return df.count()
 
 
 def full_build(
-    spark: SparkSession, root: str, warehouse: Warehouse, block_on_failures: bool = True
+    spark: SparkSession, root: str, warehouse: Warehouse, block_on_failures: bool = True,
+    threads: int = THREADS,
 ) -> DataFrame:
     """Build staging views, run the checks, publish the marts, log the run.
 
@@ -105,7 +118,8 @@ def full_build(
     one job; a mart whose staging inputs failed a ``fail`` check is skipped
     (``block_on_failures``), while warnings never block.  Marts are published
     by staged swap; the customer dimension under its column contract.
-    Snapshots are history and are not rebuilt here.  Returns the node results.
+    Snapshots are history and are not rebuilt here.  Independent marts are
+    built from ``threads`` threads.  Returns the node results.
     """
     log = RunLog("build")
     shop = Shop(spark, root)
@@ -137,26 +151,35 @@ def full_build(
         )),
     }
     failed: set[str] = set()
-    for name, build in builders.items():
+
+    def run_model(name: str) -> None:
         upstream = set(MART_UPSTREAM[name])
         if block_on_failures and upstream & blocked:
             log.record(name, "model", "skipped", None, None, "upstream checks failed: " + ", ".join(sorted(upstream & blocked)))
             failed.add(name)
-            continue
+            return
         if name == "agg_daily_revenue" and "fct_orders" in failed:
             log.record(name, "model", "skipped", None, None, "upstream fct_orders not built")
-            continue
-        if not log.timed(name, "model", build):
+            return
+        if not log.timed(name, "model", builders[name]):
             failed.add(name)
+
+    first_wave = [n for n in builders if n != "agg_daily_revenue"]
+    run_parallel([lambda n=n: run_model(n) for n in first_wave], threads)
+    run_model("agg_daily_revenue")
     return log.publish(warehouse)
 
 
-def land_day(spark: SparkSession, landing_root: str, warehouse: Warehouse, day: int, log: RunLog) -> None:
-    """Land one day of every raw table into the warehouse's raw area."""
+def land_day(
+    spark: SparkSession, landing_root: str, warehouse: Warehouse, day: int, log: RunLog, threads: int = THREADS
+) -> None:
+    """Land one day of every raw table into the warehouse's raw area, tables side by side."""
     sources = Sources(spark, landing_root)
+    steps = []
     for name, key in RAW_KEYS.items():
         tables = RawTables(warehouse, key_col=key)
-        log.timed(f"load:{name}", "load", lambda n=name, t=tables: t.land(n, sources.table(n), day))
+        steps.append(lambda n=name, t=tables: log.timed(f"load:{n}", "load", lambda: t.land(n, sources.table(n), day)))
+    run_parallel(steps, threads)
 
 
 class LandedSources(Sources):
@@ -184,6 +207,7 @@ def incremental_run(
     day: int,
     first_day: dt.date = event_plans.FIRST_DAY,
     lookback: int = event_plans.LOOKBACK,
+    threads: int = THREADS,
 ) -> DataFrame:
     """The daily run after landing day ``day``.
 
@@ -193,9 +217,11 @@ def incremental_run(
     4. rebuild the current and previous event days of the event fact;
     5. refresh the daily revenue table from the order fact;
     6. log the run.  Returns the node results.
+
+    Loads run side by side, and so do steps 2-4.
     """
     log = RunLog("run")
-    land_day(spark, landing_root, warehouse, day, log)
+    land_day(spark, landing_root, warehouse, day, log, threads)
     shop = raw_shop(spark, warehouse, landing_root)
 
     def customers() -> int:
@@ -212,11 +238,10 @@ def incremental_run(
     fact = orders_incremental.OrderFact(warehouse)
 
     def orders() -> int:
-        fresh = fact.update(
+        return fact.update(
             shop.stg_orders, shop.stg_order_items, shop.stg_products, shop.stg_payments,
             shop.payment_methods,
         )
-        return _rows(fresh)
 
     def event_days() -> int:
         fact = DayBatchedFact(
@@ -230,9 +255,11 @@ def incremental_run(
     def daily_revenue() -> int:
         return _rows(warehouse.publish("agg_daily_revenue", marts.agg_daily_revenue(fact.read())))
 
-    log.timed("apply_changes:customers", "model", customers)
-    log.timed("fct_orders", "model", orders)
-    log.timed("fct_events", "model", event_days)
+    run_parallel([
+        lambda: log.timed("apply_changes:customers", "model", customers),
+        lambda: log.timed("fct_orders", "model", orders),
+        lambda: log.timed("fct_events", "model", event_days),
+    ], threads)
     if fact.exists():
         log.timed("agg_daily_revenue", "model", daily_revenue)
     return log.publish(warehouse)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,8 +28,13 @@ from roastery.sources.storage import Warehouse, day_layout
 class EventFactSink:
     """``foreachBatch`` target that merges batches into a stored event fact.
 
-    With ``counts_name`` a per-(day, type) count table is kept too, recomputed
-    for the touched days from the merged fact.
+    Events not yet stored are appended to their day partitions; a day is
+    rewritten only when a batch brings an earlier delivery of an event that is
+    already stored (files arriving out of landing order).  Late events thus
+    cost an append to their day, not a rewrite of every day they touch, and a
+    replayed batch finds nothing new.  ``compact`` rewrites a day's files into
+    a few larger ones.  With ``counts_name`` a per-(day, type) count table is
+    kept too, recomputed for the touched days from two narrow fact columns.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, counts_name: str | None = None):
@@ -40,33 +45,73 @@ class EventFactSink:
     def _staging(self) -> str:
         return f"{self.warehouse.table_path(self.name)}/_staging/{uuid.uuid4().hex}"
 
-    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        spark = batch.sparkSession
-        fresh = fct_events(batch, keep_synced_at=True)
-        days = [r[0] for r in fresh.select("event_date").distinct().collect()]
-        if not days:
-            return
+    @staticmethod
+    def _days_filter(days: list) -> Column:
         known = [d for d in days if d is not None]
         touched = F.col("event_date").isin(known) if known else F.lit(False)
         if None in days:
             touched = touched | F.col("event_date").isNull()
-        merged = fresh
-        if self.warehouse.has_partitions(self.name):
-            stored = self.warehouse.read_partitioned(self.name).where(touched).select(*fresh.columns)
-            merged = earliest_copy(stored.unionByName(fresh), "event_id", "synced_at")
-        # The touched days are read and rewritten: stage the merge first, so
-        # the rewrite never reads the files it replaces.
+        return touched
+
+    def _replace_days(self, rows: DataFrame) -> None:
+        """Replace the day partitions ``rows`` covers with exactly ``rows``.
+
+        Staged first, so the rewrite never reads the files it replaces.
+        """
         staged = self._staging()
-        day_layout(merged, "event_date", "event_id").write.partitionBy("event_date").parquet(staged)
-        self.warehouse.replace_partitions(
-            self.name, day_layout(spark.read.parquet(staged).select(*fresh.columns), "event_date", "event_id"),
-            "event_date",
-        )
+        day_layout(rows, "event_date", "event_id").write.partitionBy("event_date").parquet(staged)
+        restaged = rows.sparkSession.read.parquet(staged).select(*rows.columns)
+        self.warehouse.replace_partitions(self.name, day_layout(restaged, "event_date", "event_id"), "event_date")
         self.warehouse.fs.remove_tree(staged)
-        if self.counts_name:
-            fact = self.warehouse.read_partitioned(self.name).where(touched)
-            counts = fact.groupBy("event_date", "event_type").agg(F.count(F.lit(1)).alias("events"))
-            self.warehouse.replace_partitions(self.counts_name, counts, "event_date")
+
+    def _rewrite(self, fresh: DataFrame, days: list) -> None:
+        """Merge ``fresh`` into the stored ``days`` (first delivery wins) and rewrite them."""
+        touched = self._days_filter(days)
+        stored = self.warehouse.read_partitioned(self.name).where(touched).select(*fresh.columns)
+        self._replace_days(earliest_copy(stored.unionByName(fresh.where(touched)), "event_id", "synced_at"))
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        fresh = fct_events(batch, keep_synced_at=True).persist()
+        try:
+            days = [r[0] for r in fresh.select("event_date").distinct().collect()]
+            if not days:
+                return
+            touched = self._days_filter(days)
+            if not self.warehouse.has_partitions(self.name):
+                day_layout(fresh, "event_date", "event_id").write.mode("append").partitionBy(
+                    "event_date"
+                ).parquet(self.warehouse.partitioned_path(self.name))
+            else:
+                stored = self.warehouse.read_partitioned(self.name).where(touched).select(
+                    "event_id", F.col("synced_at").alias("_stored_at")
+                )
+                seen = fresh.join(stored, "event_id", "left").persist()
+                try:
+                    earlier = [
+                        r[0] for r in seen.where(F.col("synced_at") < F.col("_stored_at"))
+                        .select("event_date").distinct().collect()
+                    ]
+                    new_rows = seen.where(F.col("_stored_at").isNull()).drop("_stored_at")
+                    if earlier:
+                        new_rows = new_rows.where(~self._days_filter(earlier))
+                    day_layout(new_rows, "event_date", "event_id").write.mode("append").partitionBy(
+                        "event_date"
+                    ).parquet(self.warehouse.partitioned_path(self.name))
+                    if earlier:
+                        self._rewrite(fresh, earlier)
+                finally:
+                    seen.unpersist()
+            if self.counts_name:
+                fact = self.warehouse.read_partitioned(self.name).where(touched)
+                counts = fact.groupBy("event_date", "event_type").agg(F.count(F.lit(1)).alias("events"))
+                self.warehouse.replace_partitions(self.counts_name, counts, "event_date")
+        finally:
+            fresh.unpersist()
+
+    def compact(self, days: list) -> None:
+        """Rewrite the given days into ``roastery.files_per_day`` files each; rows unchanged."""
+        if days and self.warehouse.has_partitions(self.name):
+            self._replace_days(self.warehouse.read_partitioned(self.name).where(self._days_filter(days)))
 
     def read(self) -> DataFrame:
         return self.warehouse.read_partitioned(self.name)

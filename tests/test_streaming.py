@@ -57,3 +57,22 @@ def test_stream_merges_restarts_and_ignores_replays(spark, scratch):
     assert counts[(dt.date(2029, 10, 1), "page_view")] == 1
     assert counts[(dt.date(2029, 10, 1), "checkout")] == 1
     assert counts[(dt.date(2029, 10, 2), None)] == 1
+
+
+def test_out_of_order_delivery_and_compaction(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    sink = EventFactSink(Warehouse(spark, os.path.join(scratch, "wh")), "events")
+    late_copy = [(1, 7, "page_view", "/late", T(2029, 10, 1, 10), T(2029, 10, 3, 0), 3)]
+    _batch(spark, late_copy).coalesce(1).write.mode("append").parquet(landing)
+    run_until_caught_up(stream_events(spark, landing, sink, checkpoint))
+    # A file landing later carries the earlier delivery of the same event.
+    first_copy = [(1, 7, "page_view", "/first", T(2029, 10, 1, 10), T(2029, 10, 1, 11), 1),
+                  (2, 8, "search", "/s", T(2029, 10, 1, 12), T(2029, 10, 1, 12), 1)]
+    _batch(spark, first_copy).coalesce(1).write.mode("append").parquet(landing)
+    run_until_caught_up(stream_events(spark, landing, sink, checkpoint))
+    pages = {r["event_id"]: r["page"] for r in sink.read().collect()}
+    assert pages == {1: "/first", 2: "/s"}
+    before = _rows(sink.read())
+    sink.compact([dt.date(2029, 10, 1)])
+    assert _rows(sink.read()) == before

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roastery.operators import scd2
 from roastery.operators.contracts import ContractViolation, contract_check
 from roastery.operators.microbatch import DayBatchedFact
 from roastery.plans import events as event_plans
@@ -265,12 +266,46 @@ def incremental_run(
     return log.publish(warehouse)
 
 
-def snapshot_run(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
-    """Replay and store both histories (never part of a full build)."""
+def snapshot_run(
+    spark: SparkSession, root: str, warehouse: Warehouse, day: int | None = None,
+    first_run_at: dt.datetime = history.FIRST_RUN_AT,
+) -> DataFrame:
+    """Capture both histories after landing day ``day`` (never part of a full build).
+
+    A stored history gets one more snapshot run over the logs' state as of
+    that day (``day`` omitted: everything landed).  Without stored history the
+    runs up to that day are replayed once to start it.  Returns the node results.
+    """
     log = RunLog("snapshot")
     sources = Sources(spark, root)
-    log.timed("snap_customers", "snapshot", lambda: _rows(warehouse.publish(
-        "snap_customers", history.snap_customers(sources.table("customer_address_log")))))
-    log.timed("snap_order_status", "snapshot", lambda: _rows(warehouse.publish(
-        "snap_order_status", history.snap_order_status(sources.table("order_status_log")))))
+    last = day if day is not None else history.LAST_RUN
+    run_at = first_run_at + dt.timedelta(days=last)
+
+    def customers() -> int:
+        log_rows = sources.table("customer_address_log")
+        if warehouse.exists("snap_customers"):
+            state = history.latest_states(log_rows, "customer_id", history.CUSTOMER_COLS, last)
+            new = scd2.snapshot_timestamp(
+                warehouse.read("snap_customers"), state, "customer_id", list(history.CUSTOMER_COLS)
+            )
+        else:
+            new = history.snap_customers(log_rows, last_run=last)
+        return _rows(warehouse.publish("snap_customers", new))
+
+    def statuses() -> int:
+        log_rows = sources.table("order_status_log")
+        if warehouse.exists("snap_order_status"):
+            state = history.latest_states(log_rows, "order_id", history.ORDER_STATUS_COLS, last)
+            new = scd2.snapshot_check(
+                warehouse.read("snap_order_status"), state, "order_id", list(history.ORDER_STATUS_COLS),
+                ["status"], run_at,
+            )
+        else:
+            new = history.snap_order_status(log_rows, first_run_at, last_run=last)
+        return _rows(warehouse.publish("snap_order_status", new))
+
+    run_parallel([
+        lambda: log.timed("snap_customers", "snapshot", customers),
+        lambda: log.timed("snap_order_status", "snapshot", statuses),
+    ])
     return log.publish(warehouse)

@@ -7,6 +7,7 @@ operators day by day.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -322,3 +323,18 @@ def test_hard_deletes_new_record_adds_a_deletion_version_and_reopens(spark):
     v42 = back.where("customer_id = 42").orderBy("valid_from").collect()
     assert v42[-1]["is_deleted"] is False and v42[-1]["valid_to"] is None
     assert v42[-2]["is_deleted"] is True and v42[-2]["valid_to"] == v42[-1]["valid_from"]
+
+
+def test_snapshot_run_extends_stored_history_by_one_run(spark, scratch):
+    from roastery.plans import build
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.001")
+    wh = Warehouse(spark, scratch)
+    build.snapshot_run(spark, root, wh, day=40)
+    results = build.snapshot_run(spark, root, wh, day=41).collect()
+    assert {r["status"] for r in results} == {"success"}
+    log = spark.read.parquet(os.path.join(root, "customer_address_log.parquet"))
+    status_log = spark.read.parquet(os.path.join(root, "order_status_log.parquet"))
+    assert _rows(wh.read("snap_customers")) == _rows(history.snap_customers(log, last_run=41))
+    assert _rows(wh.read("snap_order_status")) == _rows(history.snap_order_status(status_log, last_run=41))

@@ -47,3 +47,12 @@ def stacked_lookups(countries: DataFrame, methods: DataFrame) -> DataFrame:
             F.col("fee_percent"),
         )
     )
+
+
+STACKED_LOOKUPS_SQL = """
+SELECT 'country_codes' AS lookup, country_code AS code, country_name AS name, region,
+       CAST(NULL AS DECIMAL(5,2)) AS fee_percent
+FROM country_codes
+UNION ALL
+SELECT 'payment_methods', payment_method, display_name, NULL, fee_percent FROM payment_methods
+"""

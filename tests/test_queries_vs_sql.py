@@ -126,3 +126,23 @@ def test_quartiles_have_equal_sizes_and_respect_order(spark, warehouse_dir):
     by_tile = {q: [r["lifetime_value"] for r in rows if r["ltv_quartile"] == q] for q in (1, 2, 3, 4)}
     for q in (1, 2, 3):
         assert min(by_tile[q]) >= max(by_tile[q + 1])
+
+
+def test_run_audit_matches_sql_and_appends(spark, warehouse_dir):
+    root = data_dir("sf0.01")
+    got = jobs.run_audit(spark, root).drop("finished_at")
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck_for(root), quality.RUN_AUDIT_SQL))
+    from roastery.sources.storage import warehouse_for
+
+    logged = warehouse_for(spark).read_log("run_log").select(*got.columns)
+    assert not (rows_of_spark(got) - rows_of_spark(logged))
+
+
+def test_seed_load_is_typed_and_replaces(spark, warehouse_dir):
+    from roastery.sources.seeds import STACKED_LOOKUPS_SQL
+
+    root = data_dir("sf0.01")
+    first = rows_of_spark(jobs.seed_load(spark, root))
+    second = rows_of_spark(jobs.seed_load(spark, root))
+    assert first == second
+    assert_same_rows(second, rows_of_duck(duck_for(root), STACKED_LOOKUPS_SQL))

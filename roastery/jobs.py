@@ -387,6 +387,11 @@ def scd2_as_of(spark: SparkSession, root: str, t: dt.datetime = history.AS_OF) -
     return scd2.as_of(_customer_history(spark, root), t)
 
 
+def scd2_as_of_summary(spark: SparkSession, root: str, t: dt.datetime = history.AS_OF) -> DataFrame:
+    """Customers with an address version valid at ``t``, and how many were later superseded."""
+    return history.as_of_summary(scd2.as_of(_customer_history(spark, root), t))
+
+
 def customer_move_history(spark: SparkSession, root: str) -> DataFrame:
     """Numbered address timelines of customers who moved."""
     return history.customer_move_history(_customer_history(spark, root))

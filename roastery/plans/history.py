@@ -73,6 +73,14 @@ def orders_with_customer_version(orders: DataFrame, history: DataFrame) -> DataF
     )
 
 
+def as_of_summary(history_at: DataFrame) -> DataFrame:
+    """How many keys had a valid version at the instant, and how many of those were later superseded."""
+    return history_at.agg(
+        F.count(F.lit(1)).alias("customers_as_of"),
+        F.count_if(F.col("superseded")).alias("superseded"),
+    )
+
+
 def status_from_log(status_log: DataFrame) -> DataFrame:
     """Each order's latest logged status (lower-cased) and its time."""
     latest = latest_states(status_log, "order_id", ("status", "updated_at"))
@@ -155,6 +163,12 @@ WHERE valid_from <= TIMESTAMP '2029-11-15 12:00:00'
   AND (valid_to > TIMESTAMP '2029-11-15 12:00:00' OR valid_to IS NULL)
 """
 
+SCD2_AS_OF_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS customers_as_of,
+       CAST(count(*) FILTER (WHERE superseded) AS BIGINT) AS superseded
+FROM ({SCD2_AS_OF_SQL})
+"""
+
 CUSTOMER_MOVE_HISTORY_SQL = f"""
 SELECT CAST(row_number() OVER (PARTITION BY customer_id ORDER BY valid_from) AS INTEGER) AS version_number,
        * EXCLUDE (n)

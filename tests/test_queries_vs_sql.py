@@ -54,6 +54,7 @@ CASES.update({
     "scd2_current": (jobs.scd2_current, history.SCD2_CURRENT_SQL),
     "scd2_open_sentinel": (jobs.scd2_open_sentinel, history.SCD2_OPEN_SENTINEL_SQL),
     "scd2_as_of": (jobs.scd2_as_of, history.SCD2_AS_OF_SQL),
+    "scd2_as_of_summary": (jobs.scd2_as_of_summary, history.SCD2_AS_OF_SUMMARY_SQL),
     "customer_move_history": (jobs.customer_move_history, history.CUSTOMER_MOVE_HISTORY_SQL),
     "order_lifecycle_history": (jobs.order_lifecycle_history, history.ORDER_LIFECYCLE_HISTORY_SQL),
     "orders_with_customer_version": (jobs.orders_with_customer_version, history.ORDERS_WITH_CUSTOMER_VERSION_SQL),

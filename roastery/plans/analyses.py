@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roastery.functions.dates import day_number, hours_between, week_start
 from roastery.functions.money import MONEY, money
 from roastery.operators.joins import sized_broadcast
+from roastery.operators.ranking import with_previous
 from roastery.operators.rollup import metric_rollup
 
 # Funnel steps in order, with the event types that reach them.
@@ -238,18 +239,19 @@ def order_status_transitions(status_log: DataFrame) -> DataFrame:
     """Count status transitions and their mean duration in hours.
 
     Identical copies collapse in a ``distinct`` (combined map-side, so a hot
-    group of copies never reaches one task whole); each order's rows, sorted
-    by (``updated_at``, ``log_id``), then pair with their predecessor.
+    group of copies never reaches one task whole).  Each row is then paired
+    with the previous row of its order by (``updated_at``, ``log_id``) through
+    a range-partitioned predecessor, so even an order with a huge log is
+    spread over many tasks.
     """
     single = status_log.select("order_id", "log_id", "status", "updated_at").distinct()
-    w = Window.partitionBy("order_id").orderBy("updated_at", "log_id")
-    pairs = single.select(
-        F.lag("status").over(w).alias("from_status"),
+    paired = with_previous(single, "order_id", ["updated_at", "log_id"], ["status", "updated_at"])
+    pairs = paired.where(F.col("_has_prev_")).select(
+        F.col("prev_status").alias("from_status"),
         F.col("status").alias("to_status"),
-        F.lag("updated_at").over(w).alias("_from_ts"),
+        F.col("prev_updated_at").alias("_from_ts"),
         F.col("updated_at").alias("_to_ts"),
-        F.lag("log_id").over(w).alias("_from_log"),
-    ).where(F.col("_from_log").isNotNull())
+    )
     return pairs.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.avg(hours_between("_to_ts", "_from_ts")).alias("avg_hours"),

@@ -320,6 +320,11 @@ def union_relations(relations: Sequence[tuple[str, DataFrame]], columns: Sequenc
 
 
 # DuckDB reference SQL; each expects the models as views or CTEs.
+TOP_CUSTOMERS_SQL = """
+SELECT customer_id, first_name, last_name, country_name, number_of_orders, lifetime_value, ltv_quartile
+FROM dim_customers ORDER BY lifetime_value DESC, customer_id LIMIT 10
+"""
+
 STATUS_DISTRIBUTION_SQL = """
 SELECT status, CAST(count(*) AS BIGINT) AS orders FROM stg_orders GROUP BY status
 """

@@ -18,6 +18,7 @@ MODELS = [name for name, _ in ref.model_ctes()]
 
 CASES = {name: (getattr(jobs, name), ref.model_sql(name)) for name in MODELS}
 CASES.update({
+    "top_customers": (jobs.top_customers, ref.standalone(analyses.TOP_CUSTOMERS_SQL)),
     "status_distribution": (jobs.status_distribution, ref.standalone(analyses.STATUS_DISTRIBUTION_SQL)),
     "revenue_by_region_week": (jobs.revenue_by_region_week, ref.standalone(analyses.REVENUE_BY_REGION_WEEK_SQL)),
     "date_spine": (jobs.date_spine, analyses.DATE_SPINE_SQL),

@@ -17,6 +17,7 @@ from roastery.operators import scd2
 from roastery.operators.contracts import contract_check
 from roastery.operators.microbatch import DayBatchedFact
 from roastery.plans import analyses, build, events, history, intermediate, marts, quality, staging
+from roastery.plans.orders_incremental import OrderFact
 from roastery.plans.shop import Shop
 from roastery.schemas import model_schema
 from roastery.sources.raw import Sources, read_source, source_path
@@ -119,8 +120,10 @@ def dim_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Build and publish the order fact (later runs update it incrementally)."""
-    return warehouse_for(spark).publish("fct_orders", Shop(spark, root).fct_orders)
+    """Build the order fact in full and store it by order month, where daily runs update it."""
+    fact = OrderFact(warehouse_for(spark))
+    fact.replace_all(Shop(spark, root).fct_orders)
+    return fact.read()
 
 
 def fct_order_items(spark: SparkSession, root: str) -> DataFrame:

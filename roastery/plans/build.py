@@ -109,6 +109,12 @@ def _rows(df: DataFrame) -> int:
     return df.count()
 
 
+def _full_order_fact(warehouse: Warehouse, shop: Shop) -> int:
+    fact = orders_incremental.OrderFact(warehouse)
+    fact.replace_all(shop.fct_orders)
+    return _rows(fact.read())
+
+
 def full_build(
     spark: SparkSession, root: str, warehouse: Warehouse, block_on_failures: bool = True,
     threads: int = THREADS,
@@ -139,7 +145,7 @@ def full_build(
     builders: dict[str, Callable[[], int]] = {
         "dim_products": lambda: _rows(warehouse.publish("dim_products", shop.dim_products)),
         "fct_order_items": lambda: _rows(warehouse.publish("fct_order_items", shop.fct_order_items)),
-        "fct_orders": lambda: _rows(warehouse.publish("fct_orders", shop.fct_orders)),
+        "fct_orders": lambda: _full_order_fact(warehouse, shop),
         "dim_customers": lambda: _rows(warehouse.publish(
             "dim_customers", shop.dim_customers,
             check=contract_check(model_schema("dim_customers"), ["customer_id"]),
@@ -148,7 +154,7 @@ def full_build(
             "fct_events", day_layout(shop.fct_events, "event_date", "event_id"), partition_by=["event_date"]
         )),
         "agg_daily_revenue": lambda: _rows(warehouse.publish(
-            "agg_daily_revenue", marts.agg_daily_revenue(warehouse.read("fct_orders"))
+            "agg_daily_revenue", marts.agg_daily_revenue(orders_incremental.OrderFact(warehouse).read())
         )),
     }
     failed: set[str] = set()

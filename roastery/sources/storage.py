@@ -286,6 +286,24 @@ class Warehouse:
         self.fs.remove_tree(staged)
         return touched
 
+    def replace_all_partitions(self, name: str, df: DataFrame, partition_col: str, key: str) -> None:
+        """Full refresh of a partitioned table: exactly ``df`` afterwards.
+
+        Written to a staging folder first, then every partition of ``df``
+        replaced and every stored partition it lacks cleared.
+        """
+        staged = f"{self.table_path(name)}/_staging/{uuid.uuid4().hex}"
+        df.write.partitionBy(partition_col).parquet(staged)
+        restaged = self.spark.read.parquet(staged).select(*df.columns)
+        prefix = f"{partition_col}="
+        stored = [d[len(prefix):] for d in self.fs.list_dirs(self.partitioned_path(name)) if d.startswith(prefix)]
+        fresh = [d[len(prefix):] for d in self.fs.list_dirs(staged) if d.startswith(prefix)]
+        self.replace_partitions(
+            name, day_layout(restaged, partition_col, key), partition_col,
+            window_values=sorted(set(stored) | set(fresh)), filled_values=fresh,
+        )
+        self.fs.remove_tree(staged)
+
     # -- append-only logs ------------------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.partitioned_path(name))

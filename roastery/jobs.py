@@ -132,13 +132,11 @@ def fct_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_events(spark: SparkSession, root: str) -> DataFrame:
-    """Build and publish the event fact partitioned by ``event_date``."""
-    published = warehouse_for(spark).publish(
-        "fct_events",
-        day_layout(Shop(spark, root).fct_events, "event_date", "event_id"),
-        partition_by=["event_date"],
-    )
-    return _conform(published, "fct_events")
+    """Build the event fact in full, stored by ``event_date``, where daily runs replace recent days."""
+    warehouse = warehouse_for(spark)
+    rows = marts.fct_events(Sources(spark, root).table("raw_events"), keep_synced_at=True)
+    warehouse.replace_all_partitions("fct_events", rows, "event_date", "event_id")
+    return _conform(warehouse.read_partitioned("fct_events"), "fct_events")
 
 
 def agg_daily_revenue(spark: SparkSession, root: str, on_configuration_change: str = "apply") -> DataFrame:

@@ -26,7 +26,7 @@ from roastery.plans.shop import Shop
 from roastery.schemas import model_schema, raw_schema
 from roastery.sources.landing import RawTables, apply_changes, latest_per_key
 from roastery.sources.raw import Sources
-from roastery.sources.storage import Warehouse, day_layout
+from roastery.sources.storage import Warehouse
 
 # Independent steps of a run are submitted from this many threads; Spark
 # schedules their jobs side by side.
@@ -115,6 +115,12 @@ def _full_order_fact(warehouse: Warehouse, shop: Shop) -> int:
     return _rows(fact.read())
 
 
+def _full_event_fact(warehouse: Warehouse, shop: Shop) -> int:
+    rows = marts.fct_events(shop.raw("raw_events"), keep_synced_at=True)
+    warehouse.replace_all_partitions("fct_events", rows, "event_date", "event_id")
+    return _rows(warehouse.read_partitioned("fct_events"))
+
+
 def full_build(
     spark: SparkSession, root: str, warehouse: Warehouse, block_on_failures: bool = True,
     threads: int = THREADS,
@@ -150,9 +156,7 @@ def full_build(
             "dim_customers", shop.dim_customers,
             check=contract_check(model_schema("dim_customers"), ["customer_id"]),
         )),
-        "fct_events": lambda: _rows(warehouse.publish(
-            "fct_events", day_layout(shop.fct_events, "event_date", "event_id"), partition_by=["event_date"]
-        )),
+        "fct_events": lambda: _full_event_fact(warehouse, shop),
         "agg_daily_revenue": lambda: _rows(warehouse.publish(
             "agg_daily_revenue", marts.agg_daily_revenue(orders_incremental.OrderFact(warehouse).read())
         )),
@@ -252,7 +256,7 @@ def incremental_run(
 
     def event_days() -> int:
         fact = DayBatchedFact(
-            warehouse, "fct_events_daily",
+            warehouse, "fct_events",
             lambda rows: event_plans.event_batches(rows, keep_synced_at=True),
             "event_ts", "event_date", "event_id",
         )

@@ -29,7 +29,7 @@ def test_daily_run_rerun_changes_nothing(spark, scratch):
     after_first = {
         "orders": rows_of_spark(fact.read()),
         "customers": rows_of_spark(wh.read("customers")),
-        "events": rows_of_spark(wh.read_partitioned("fct_events_daily")),
+        "events": rows_of_spark(wh.read_partitioned("fct_events")),
     }
     for name in build.RAW_KEYS:
         landed = rows_of_spark(wh.read_partitioned(name).select(*sources.table(name).columns))
@@ -40,6 +40,6 @@ def test_daily_run_rerun_changes_nothing(spark, scratch):
     assert all(r["status"] == "success" for r in second)
     assert rows_of_spark(fact.read()) == after_first["orders"]
     assert rows_of_spark(wh.read("customers")) == after_first["customers"]
-    assert rows_of_spark(wh.read_partitioned("fct_events_daily")) == after_first["events"]
+    assert rows_of_spark(wh.read_partitioned("fct_events")) == after_first["events"]
     audit = wh.read_log("run_log").collect()
     assert len(audit) == 2 and all(r["error_count"] == 0 for r in audit)

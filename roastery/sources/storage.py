@@ -196,6 +196,10 @@ class Warehouse:
 
     # -- day-partitioned facts -------------------------------------------------
     def partitioned_path(self, name: str) -> str:
+        """Folder of a partitioned table: its current version after a full
+        refresh, else the folder that partition writes and appends build up."""
+        if self.exists(name):
+            return f"{self.table_path(name)}/{self.current_version(name)}"
         return f"{self.table_path(name)}/data"
 
     def has_partitions(self, name: str) -> bool:
@@ -289,20 +293,16 @@ class Warehouse:
     def replace_all_partitions(self, name: str, df: DataFrame, partition_col: str, key: str) -> None:
         """Full refresh of a partitioned table: exactly ``df`` afterwards.
 
-        Written to a staging folder first, then every partition of ``df``
-        replaced and every stored partition it lacks cleared.
+        ``df`` is written once, partitioned, into a new version folder, and the
+        table's pointer is swapped to it; later partition replacements work
+        inside that version.  Readers never see a half-written table.
         """
-        staged = f"{self.table_path(name)}/_staging/{uuid.uuid4().hex}"
-        df.write.partitionBy(partition_col).parquet(staged)
-        restaged = self.spark.read.parquet(staged).select(*df.columns)
-        prefix = f"{partition_col}="
-        stored = [d[len(prefix):] for d in self.fs.list_dirs(self.partitioned_path(name)) if d.startswith(prefix)]
-        fresh = [d[len(prefix):] for d in self.fs.list_dirs(staged) if d.startswith(prefix)]
-        self.replace_partitions(
-            name, day_layout(restaged, partition_col, key), partition_col,
-            window_values=sorted(set(stored) | set(fresh)), filled_values=fresh,
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
+        day_layout(df, partition_col, key).write.partitionBy(partition_col).parquet(
+            f"{self.table_path(name)}/{version}"
         )
-        self.fs.remove_tree(staged)
+        self.fs.write_text(f"{self.table_path(name)}/{POINTER}", version)
 
     # -- append-only logs ------------------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:

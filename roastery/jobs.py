@@ -247,9 +247,9 @@ def union_relations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def column_values(spark: SparkSession, root: str) -> DataFrame:
-    """Ordered distinct payment methods of the lookup, numbered from 1."""
-    return intermediate.column_values(Shop(spark, root).raw("payment_methods"), "payment_method")
+def column_values(spark: SparkSession, root: str, fallback: tuple[str, ...] = ()) -> DataFrame:
+    """Ordered distinct payment methods of the lookup, numbered from 1 (``fallback`` when empty)."""
+    return intermediate.column_values(Shop(spark, root).raw("payment_methods"), "payment_method", fallback)
 
 
 def dev_row_limit(

@@ -269,3 +269,16 @@ def test_with_previous_matches_a_window_even_for_one_hot_key(spark, parts):
     assert sorted(map(tuple, got.select(*want.columns).collect()), key=repr) == sorted(
         map(tuple, want.collect()), key=repr
     )
+
+
+def test_high_water_mark_is_zone_free(spark):
+    t = dt.datetime
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        target = _orders(spark, [(1, "placed", t(2029, 10, 2, 12))])
+        source = _orders(spark, [(1, "placed", t(2029, 10, 2, 12)), (2, "placed", t(2029, 10, 2, 13))])
+        mark = incremental.high_water_mark(target, "updated_at")
+        assert [r["order_id"] for r in incremental.rows_after_mark(source, "updated_at", mark).collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -20,6 +20,14 @@ from roastery.session import checkpoint_dir
 _LOW_BITS = (1 << 33) - 1
 
 
+def _range_partitioned(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Range-partition on ``order``; without a count, AQE sizes the partitions
+    (coalescing keeps neighbouring ranges together, so range order holds)."""
+    if partitions:
+        return df.repartitionByRange(partitions, *order)
+    return df.repartitionByRange(*order)
+
+
 def global_rank(
     df: DataFrame,
     order: Sequence[Column],
@@ -31,11 +39,9 @@ def global_rank(
 
     With ``total_col`` the table's row count is added too.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
     ranged = (
-        df.repartitionByRange(n_parts, *order)
+        _range_partitioned(df, order, partitions)
         .sortWithinPartitions(*order)
         .checkpoint(eager=True)
     )
@@ -119,12 +125,10 @@ def with_previous(
     totally.  The range-partitioned rows are checkpointed so partition
     membership stays fixed if a task is retried.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
     sort_cols = [F.col(key), *[F.col(c) for c in order]]
     ranged = (
-        df.repartitionByRange(n_parts, *sort_cols)
+        _range_partitioned(df, sort_cols, partitions)
         .sortWithinPartitions(*sort_cols)
         .checkpoint(eager=True)
         .withColumn("_part", F.spark_partition_id())

@@ -8,8 +8,6 @@ instead of silently turning into NULLs.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -74,12 +72,3 @@ class Sources:
         if name not in self._tables:
             self._tables[name] = read_source(self.spark, self.root, name)
         return self._tables[name]
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_TABLES:
-            return self.table(name)
-        raise AttributeError(name)
-
-    @cached_property
-    def names(self) -> tuple[str, ...]:
-        return SOURCE_TABLES

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roastery.operators import scd2
 from roastery.operators.contracts import contract_check
@@ -19,7 +18,7 @@ from roastery.operators.microbatch import DayBatchedFact
 from roastery.plans import analyses, build, events, history, intermediate, marts, quality, staging
 from roastery.plans.orders_incremental import OrderFact
 from roastery.plans.shop import Shop
-from roastery.schemas import model_schema
+from roastery.schemas import conform, model_schema
 from roastery.sources.raw import Sources, read_source, source_path
 from roastery.sources.seeds import read_seed_parquet, stacked_lookups
 from roastery.sources.storage import day_layout, warehouse_for
@@ -35,11 +34,6 @@ LANDED_TABLES = (
 )
 
 
-def _conform(df: DataFrame, model: str) -> DataFrame:
-    """Project a read-back table onto the model's declared columns and types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in model_schema(model).fields])
-
-
 # -- staging -------------------------------------------------------------------
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customers with title-cased names, lower-cased email and upper-cased country code."""
@@ -136,7 +130,7 @@ def fct_events(spark: SparkSession, root: str) -> DataFrame:
     warehouse = warehouse_for(spark)
     rows = marts.fct_events(Sources(spark, root).table("raw_events"), keep_synced_at=True)
     warehouse.replace_all_partitions("fct_events", rows, "event_date", "event_id")
-    return _conform(warehouse.read_partitioned("fct_events"), "fct_events")
+    return conform(warehouse.read_partitioned("fct_events"), "fct_events")
 
 
 def agg_daily_revenue(spark: SparkSession, root: str, on_configuration_change: str = "apply") -> DataFrame:
@@ -432,7 +426,7 @@ def fct_events_microbatch(
     """First build of the event fact as one replaceable batch per event day."""
     fact = _event_fact(spark, "fct_events_microbatch")
     fact.replace_window(Sources(spark, root).table("raw_events"), begin, now.date())
-    return _conform(fact.read(), "fct_events")
+    return conform(fact.read(), "fct_events")
 
 
 def _store_lookback_replay(spark: SparkSession, root: str, name: str) -> DayBatchedFact:
@@ -448,7 +442,7 @@ def _store_lookback_replay(spark: SparkSession, root: str, name: str) -> DayBatc
 def fct_events_lookback(spark: SparkSession, root: str) -> DataFrame:
     """The event fact after the daily runs with a one-day lookback."""
     fact = _store_lookback_replay(spark, root, "fct_events_lookback")
-    return _conform(fact.read(), "fct_events")
+    return conform(fact.read(), "fct_events")
 
 
 def fct_events_backfill(
@@ -458,7 +452,7 @@ def fct_events_backfill(
     """Backfill ``[start, end)`` of the daily-run event fact; other days untouched."""
     fact = _store_lookback_replay(spark, root, "fct_events_backfill")
     fact.backfill(Sources(spark, root).table("raw_events"), start, end)
-    return _conform(fact.read(), "fct_events")
+    return conform(fact.read(), "fct_events")
 
 
 # -- orchestrated runs ---------------------------------------------------------

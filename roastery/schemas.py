@@ -8,6 +8,8 @@ lists they describe.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Raw tables as the shop's replication lands them.
@@ -131,3 +133,8 @@ def raw_schema(name: str) -> StructType:
 def model_schema(name: str) -> StructType:
     """Declared column contract of a published model."""
     return struct(MODEL_DDL[name])
+
+
+def conform(df: DataFrame, model: str) -> DataFrame:
+    """Project a stored table onto a model's declared columns and types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in model_schema(model).fields])

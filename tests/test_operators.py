@@ -282,3 +282,22 @@ def test_high_water_mark_is_zone_free(spark):
         assert [r["order_id"] for r in incremental.rows_after_mark(source, "updated_at", mark).collect()] == [2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_metric_rollup_grains(spark):
+    from roastery.operators.rollup import metric_rollup, period_start
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2029, 10, 7, 23, 59), "a", D("1.00")), (dt.datetime(2029, 10, 8, 0, 0), "a", D("2.00")),
+         (dt.datetime(2029, 11, 30, 12), None, D("4.00"))],
+        "ts timestamp_ntz, dim string, v decimal(16,2)",
+    )
+    starts = {g: [r[0] for r in df.select(period_start("ts", g)).collect()] for g in ("day", "week", "month", "quarter", "year")}
+    assert starts["week"] == [dt.date(2029, 10, 1), dt.date(2029, 10, 8), dt.date(2029, 11, 26)]
+    assert starts["month"] == [dt.date(2029, 10, 1), dt.date(2029, 10, 1), dt.date(2029, 11, 1)]
+    assert starts["quarter"] == [dt.date(2029, 10, 1)] * 3 and starts["year"] == [dt.date(2029, 1, 1)] * 3
+    assert starts["day"] == [dt.date(2029, 10, 7), dt.date(2029, 10, 8), dt.date(2029, 11, 30)]
+    out = {(r["dim"], r["period_start"]): r["total"] for r in metric_rollup(df, "ts", "month", ["dim"], [F.sum("v").alias("total")]).collect()}
+    assert out == {("a", dt.date(2029, 10, 1)): D("3.00"), (None, dt.date(2029, 11, 1)): D("4.00")}
+    with pytest.raises(ValueError):
+        period_start("ts", "fortnight")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators import scd2
-from roastery.operators.contracts import ContractViolation, contract_check
+from roastery.operators.contracts import contract_check
 from roastery.operators.microbatch import DayBatchedFact
 from roastery.plans import events as event_plans
 from roastery.plans import history, marts, orders_incremental, quality
@@ -71,12 +71,17 @@ class RunLog:
         self.rows.append((node, kind, status, seconds, affected, message))
 
     def timed(self, node: str, kind: str, step: Callable[[], int | None]) -> bool:
-        """Run ``step``; record success with its row count, or the error."""
+        """Run ``step``; record success with its row count, or the error.
+
+        A failing node is logged and reported, not raised, so independent
+        nodes of the run still complete; callers skip its dependents.
+        """
         t0 = time.monotonic()
         try:
             affected = step()
-        except (ContractViolation, quality.ChecksFailed, ValueError) as err:
-            self.record(node, kind, "error", time.monotonic() - t0, None, str(err)[:500])
+        except Exception as err:
+            kind_of = type(err).__name__
+            self.record(node, kind, "error", time.monotonic() - t0, None, f"{kind_of}: {str(err)[:480]}")
             return False
         self.record(node, kind, "success", time.monotonic() - t0, affected)
         return True
@@ -266,13 +271,20 @@ def incremental_run(
     def daily_revenue() -> int:
         return _rows(warehouse.publish("agg_daily_revenue", marts.agg_daily_revenue(fact.read())))
 
+    outcome: dict[str, bool] = {}
+
+    def step(node: str, fn: Callable[[], int | None]) -> None:
+        outcome[node] = log.timed(node, "model", fn)
+
     run_parallel([
-        lambda: log.timed("apply_changes:customers", "model", customers),
-        lambda: log.timed("fct_orders", "model", orders),
-        lambda: log.timed("fct_events", "model", event_days),
+        lambda: step("apply_changes:customers", customers),
+        lambda: step("fct_orders", orders),
+        lambda: step("fct_events", event_days),
     ], threads)
-    if fact.exists():
+    if outcome.get("fct_orders") and fact.exists():
         log.timed("agg_daily_revenue", "model", daily_revenue)
+    else:
+        log.record("agg_daily_revenue", "model", "skipped", None, None, "upstream fct_orders not updated")
     return log.publish(warehouse)
 
 

@@ -43,3 +43,20 @@ def test_daily_run_rerun_changes_nothing(spark, scratch):
     assert rows_of_spark(wh.read_partitioned("fct_events")) == after_first["events"]
     audit = wh.read_log("run_log").collect()
     assert len(audit) == 2 and all(r["error_count"] == 0 for r in audit)
+
+
+def test_a_failing_node_is_logged_and_its_dependents_skipped(spark, scratch):
+    from roastery.plans.build import RunLog
+
+    log = RunLog("build")
+
+    def broken():
+        raise RuntimeError("made-up failure for the test")
+
+    assert log.timed("fct_orders", "model", broken) is False
+    assert log.timed("dim_products", "model", lambda: 3) is True
+    rows = {r[0]: (r[2], r[5]) for r in log.rows}
+    assert rows["fct_orders"][0] == "error" and "RuntimeError" in rows["fct_orders"][1]
+    assert rows["dim_products"] == ("success", None)
+    audit = log.publish(Warehouse(spark, scratch))
+    assert audit.count() == 2

@@ -60,3 +60,25 @@ def test_a_failing_node_is_logged_and_its_dependents_skipped(spark, scratch):
     assert rows["dim_products"] == ("success", None)
     audit = log.publish(Warehouse(spark, scratch))
     assert audit.count() == 2
+
+
+def test_backfill_over_the_whole_range_recovers_the_full_event_fact(spark, scratch):
+    import datetime as dt
+
+    from roastery.operators.microbatch import DayBatchedFact
+    from roastery.plans import events, marts
+
+    raw = Sources(spark, data_dir("sf0.001")).table("raw_events")
+    wh = Warehouse(spark, scratch)
+    fact = DayBatchedFact(
+        wh, "fct_events", lambda rows: events.event_batches(rows, keep_synced_at=True),
+        "event_ts", "event_date", "event_id",
+    )
+    wh.replace_all_partitions("fct_events", events.lookback_replay(raw, keep_synced_at=True), "event_date", "event_id")
+    replayed = fact.read().count()
+    full = marts.fct_events(raw, keep_synced_at=True)
+    start, end = dt.date(2029, 9, 30), dt.date(2029, 12, 30)
+    fact.backfill(raw, start, end)
+    in_range = full.where(F.col("event_date").between(start, end - dt.timedelta(days=1)))
+    assert replayed < in_range.count()
+    assert rows_of_spark(fact.read().select(*full.columns)) == rows_of_spark(in_range)

@@ -309,7 +309,7 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
 def store_failures(spark: SparkSession, root: str) -> DataFrame:
     """Store the failing order statuses as a table, replaced on every run."""
     failures = quality.order_status_failures(Shop(spark, root).stg_orders)
-    return warehouse_for(spark).publish("accepted_values_stg_orders_status", failures)
+    return warehouse_for(spark).publish(quality.STORED_FAILURES_TABLE, failures)
 
 
 def source_freshness(spark: SparkSession, root: str, now: str = FRESHNESS_CLOCK) -> DataFrame:

@@ -152,6 +152,10 @@ def full_build(
         log.record(r["check_name"], "test", r["status"], per_check, r["failures"])
         if r["status"] == "fail":
             blocked.add(r["check_name"].split(":", 1)[1].split(".", 1)[0])
+    # Checks configured to keep their failing rows store them for inspection.
+    log.timed("store_failures:accepted_values:stg_orders.status", "test", lambda: _rows(
+        warehouse.publish(quality.STORED_FAILURES_TABLE, quality.order_status_failures(shop.stg_orders))
+    ))
 
     builders: dict[str, Callable[[], int]] = {
         "dim_products": lambda: _rows(warehouse.publish("dim_products", shop.dim_products)),

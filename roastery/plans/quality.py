@@ -244,6 +244,10 @@ def gate(report_rows: list) -> None:
         raise ChecksFailed("checks failed: " + ", ".join(failed))
 
 
+# Table holding the stored failures of the order-status accepted-values check.
+STORED_FAILURES_TABLE = "accepted_values_stg_orders_status"
+
+
 def order_status_failures(orders: DataFrame) -> DataFrame:
     """Statuses outside the accepted set, as stored for inspection."""
     return checks.accepted_values(orders, "stg_orders", "status", ORDER_STATUSES).select(

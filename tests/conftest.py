@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the test tables and a DuckDB oracle."""
+"""Shared fixtures: a local Spark session, the test tables and a DuckDB connection over them for checking results."""
 
 from __future__ import annotations
 

@@ -261,6 +261,9 @@ class Warehouse:
         (stored rows minus the fresh keys, plus the fresh rows) into a staging
         folder first, so the rewrite never reads the files it replaces; a
         partition left empty is cleared.  Returns the touched partition values.
+
+        ``fresh`` is read three times (keys, touched partitions, rebuild); when
+        it is an expensive plan, pass a copy written with ``stage`` instead.
         """
         keys = fresh.select(key).distinct()
         touched_rows = fresh.select(partition_col)
@@ -290,6 +293,17 @@ class Warehouse:
         self.fs.remove_tree(staged)
         return touched
 
+    def stage(self, name: str, df: DataFrame) -> tuple[DataFrame, str]:
+        """Write ``df`` once to a new staging folder of table ``name``.
+
+        Returns the written rows, read back, and the folder, which the caller
+        removes when done.  Later steps then read the staged rows instead of
+        recomputing ``df``'s plan, and its lineage is cut on shared storage.
+        """
+        folder = f"{self.table_path(name)}/_staging/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        return self.spark.read.parquet(folder).select(*df.columns), folder
+
     def replace_all_partitions(self, name: str, df: DataFrame, partition_col: str, key: str) -> None:
         """Full refresh of a partitioned table: exactly ``df`` afterwards.
 

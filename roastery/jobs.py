@@ -433,9 +433,13 @@ def _store_lookback_replay(spark: SparkSession, root: str, name: str) -> DayBatc
     fact = _event_fact(spark, name)
     replay = events.lookback_replay(Sources(spark, root).table("raw_events"), keep_synced_at=True)
     spark_days = [d.isoformat() for d in events.replayed_days()]
+    # Staged once, so finding the filled days reads the written rows instead
+    # of deduplicating the whole clickstream a second time.
+    staged, folder = fact.warehouse.stage(name, replay)
     fact.warehouse.replace_partitions(
-        name, day_layout(replay, "event_date", "event_id"), "event_date", window_values=spark_days
+        name, day_layout(staged, "event_date", "event_id"), "event_date", window_values=spark_days
     )
+    fact.warehouse.fs.remove_tree(folder)
     return fact
 
 

@@ -223,6 +223,15 @@ def test_landing_replaces_a_day_refuses_gaps_and_skips_loaded_days(spark, scratc
         land_day(raw.where("_batch_day <= 2"), raw, 4)
 
 
+def test_relanding_a_day_the_source_no_longer_has_clears_it(spark, scratch):
+    raw = _events(spark)
+    tables = RawTables(Warehouse(spark, scratch))
+    tables.land_bulk("ev", raw, [1, 2])
+    tables.land("ev", raw.where("_batch_day <> 2"), 2)
+    assert _rows(tables.read("ev").select(*raw.columns)) == _rows(raw.where("_batch_day = 1"))
+    assert tables.loaded_days("ev") == [1, 2]
+
+
 def test_apply_changes_touches_only_differing_rows(spark):
     target = spark.createDataFrame(
         [(1, "a", None, T(2029, 1, 1)), (2, "b", "x", T(2029, 1, 1)), (3, "c", "y", T(2029, 1, 1))],

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from roastery.plans import build
 from roastery.plans.orders_incremental import OrderFact
+from roastery.plans.shop import Shop
 from roastery.sources.landing import RawTables
 from roastery.sources.raw import Sources
 from roastery.sources.storage import Warehouse
@@ -82,3 +83,14 @@ def test_backfill_over_the_whole_range_recovers_the_full_event_fact(spark, scrat
     in_range = full.where(F.col("event_date").between(start, end - dt.timedelta(days=1)))
     assert replayed < in_range.count()
     assert rows_of_spark(fact.read().select(*full.columns)) == rows_of_spark(in_range)
+
+
+def test_first_order_fact_update_builds_every_order_then_reruns_rewrite_nothing(spark, scratch):
+    shop = Shop(spark, data_dir("sf0.001"))
+    fact = OrderFact(Warehouse(spark, scratch))
+    inputs = (shop.stg_orders, shop.stg_order_items, shop.stg_products, shop.stg_payments, shop.payment_methods)
+    full = rows_of_spark(shop.fct_orders)
+    assert fact.update(*inputs) == len(full)
+    assert rows_of_spark(fact.read()) == full
+    assert fact.update(*inputs) == 0
+    assert rows_of_spark(fact.read()) == full

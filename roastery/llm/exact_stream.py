@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from roastery.llm.inputs import cut, scratch_folder
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; no space is set aside in advance, which with many partitions takes more than the state itself.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 FILES_PER_BATCH = 1000
 
 
@@ -37,18 +40,20 @@ def remember(spark: SparkSession, path: str, memory: str, digest: Callable[[Colu
     executors' disks and in the folder ``memory``, never expires, and a later
     call with the same folder goes on from it.
     """
-    before = spark.conf.get(STORE)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
     folder, _, name = path.rstrip("/").rpartition("/")
     either = f"{folder}/{{{name}}}"  # as a pattern, the path may be a folder or a single file
     arriving = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(either)
     seen = _rows(arriving, digest).groupBy("digest").agg(F.min("place").alias("keeper"), F.count("*").alias("size"))
-    spark.conf.set(STORE, ON_DISK)
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         seen.writeStream.format("noop").outputMode("update").option("checkpointLocation", memory).trigger(availableNow=True).start().awaitTermination()
         held = spark.read.format("statestore").load(memory)
         return cut(held.select("key.digest", F.col("value.min").alias("keeper"), F.col("value.count").alias("size")))
     finally:
-        spark.conf.set(STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def exact_duplicates(spark: SparkSession, path: str, memory: str | None = None, digest: Callable[[Column], Column] = sha256) -> DataFrame:

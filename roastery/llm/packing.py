@@ -6,6 +6,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ WIDTH = 4096
 END_ID = 2
 CUT_COST = 4
 BLOCK_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 SENTENCE_ENDS = b".!?"
 
 
@@ -71,6 +72,13 @@ class WordTokens:
         return self.ids[places], ends[self.stops[at]]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """The word table of a tokenizer, kept between the tasks of one Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokens(Tokenizer.from_str(tokenizer_json))
+
+
 def window_cuts(places: np.ndarray, costs: np.ndarray, width: int) -> list[int]:
     """Ends of the windows that cover [0, places[-1]) with the least padding plus cut costs.
 
@@ -166,8 +174,7 @@ def pack_documents(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = WordTokens(Tokenizer.from_str(tokenizer_json))
+        tokens = word_tokens(tokenizer_json)
         packer = Packer(width, cut_cost)
         first = TaskContext.get().partitionId() << 40
         end = np.array([end_id], np.uint32)

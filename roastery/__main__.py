@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.command} needs --warehouse")
     warehouse = Warehouse(spark, args.warehouse) if args.warehouse else None
     if args.command == "build":
-        result = build.full_build(spark, args.root, warehouse, threads=args.threads)
+        result = build.full_build(spark, args.root, warehouse, threads=args.threads, land=True)
     elif args.command == "run":
         if args.day is None:
             parser.error("run needs --day")

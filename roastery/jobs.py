@@ -129,7 +129,7 @@ def fct_events(spark: SparkSession, root: str) -> DataFrame:
     """Build the event fact in full, stored by ``event_date``, where daily runs replace recent days."""
     warehouse = warehouse_for(spark)
     rows = marts.fct_events(Sources(spark, root).table("raw_events"), keep_synced_at=True)
-    warehouse.replace_all_partitions("fct_events", rows, "event_date", "event_id")
+    warehouse.replace_all_partitions("fct_events", rows, "event_date")
     return conform(warehouse.read_partitioned("fct_events"), "fct_events")
 
 
@@ -350,11 +350,13 @@ def seed_load(spark: SparkSession, root: str) -> DataFrame:
 
 # -- history -------------------------------------------------------------------
 def _customer_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.snap_customers(Sources(spark, root).table("customer_address_log"))
+    log = Sources(spark, root).table("customer_address_log")
+    return history.snap_customers(log, last_run=history.last_landed_day(log))
 
 
 def _order_status_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.snap_order_status(Sources(spark, root).table("order_status_log"))
+    log = Sources(spark, root).table("order_status_log")
+    return history.snap_order_status(log, last_run=history.last_landed_day(log))
 
 
 def snap_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -431,13 +433,15 @@ def fct_events_microbatch(
 
 def _store_lookback_replay(spark: SparkSession, root: str, name: str) -> DayBatchedFact:
     fact = _event_fact(spark, name)
-    replay = events.lookback_replay(Sources(spark, root).table("raw_events"), keep_synced_at=True)
-    spark_days = [d.isoformat() for d in events.replayed_days()]
+    raw = Sources(spark, root).table("raw_events")
+    last = history.last_landed_day(raw)
+    replay = events.lookback_replay(raw, last_run=last, keep_synced_at=True)
+    spark_days = [d.isoformat() for d in events.replayed_days(last_run=last)]
     # Staged once, so finding the filled days reads the written rows instead
     # of deduplicating the whole clickstream a second time.
     staged, folder = fact.warehouse.stage(name, replay)
     fact.warehouse.replace_partitions(
-        name, day_layout(staged, "event_date", "event_id"), "event_date", window_values=spark_days
+        name, day_layout(staged, "event_date"), "event_date", window_values=spark_days
     )
     fact.warehouse.fs.remove_tree(folder)
     return fact
@@ -461,5 +465,5 @@ def fct_events_backfill(
 
 # -- orchestrated runs ---------------------------------------------------------
 def full_build(spark: SparkSession, root: str) -> DataFrame:
-    """Build everything from the raw tables into the session's warehouse."""
-    return build.full_build(spark, root, warehouse_for(spark))
+    """Build everything from the raw tables into the session's warehouse; failed checks are reported and block nothing."""
+    return build.full_build(spark, root, warehouse_for(spark), block_on_failures=False)

@@ -13,7 +13,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roastery.operators.joins import sized_broadcast
 
 NOT_NULL_DDL = "table_name string, column_name string, null_rows bigint"
 VALUES_DDL = "table_name string, column_name string, value string, n_records bigint"
@@ -70,7 +69,6 @@ def accepted_values(df: DataFrame, table: str, column: str, values: Sequence) ->
 
 def relationships(
     child: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str,
-    broadcast_parent: bool = False,
 ) -> DataFrame:
     """Non-NULL child values matching no parent value, with their row counts.
 
@@ -83,8 +81,6 @@ def relationships(
         .agg(F.count(F.lit(1)).alias("n_records"))
     )
     keys = parent.select(F.col(parent_column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    if broadcast_parent:
-        keys = sized_broadcast(keys)
     return values.join(keys, "_v", "left_anti").select(
         F.lit(table).alias("table_name"),
         F.lit(column).alias("column_name"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from roastery.functions.dates import day_number, hours_between, week_start
 from roastery.functions.money import MONEY, money
-from roastery.operators.joins import sized_broadcast
 from roastery.operators.ranking import with_previous
 from roastery.operators.rollup import metric_rollup
 
@@ -54,7 +53,7 @@ def status_distribution(orders: DataFrame) -> DataFrame:
 
 def customer_regions(customers: DataFrame, countries: DataFrame) -> DataFrame:
     """Region of each customer by exact country code (NULL when unknown)."""
-    geo = sized_broadcast(countries.select("country_code", "region"))
+    geo = countries.select("country_code", "region")
     return customers.select("customer_id", "country_code").join(geo, "country_code", "left").select(
         "customer_id", "region"
     )
@@ -157,7 +156,7 @@ def payment_fees_daily(payments: DataFrame, methods: DataFrame) -> DataFrame:
     halves away from zero, then summed.  Unknown, blank-padded and NULL
     methods fail the exact-match join and are left out.
     """
-    fees = sized_broadcast(methods.select("payment_method", "fee_percent"))
+    fees = methods.select("payment_method", "fee_percent")
     fee = F.round(F.col("amount") * F.col("fee_percent") / F.lit(100), 2)
     return (
         payments.join(fees, "payment_method")

@@ -81,7 +81,7 @@ class RunLog:
             affected = step()
         except Exception as err:
             kind_of = type(err).__name__
-            self.record(node, kind, "error", time.monotonic() - t0, None, f"{kind_of}: {str(err)[:480]}")
+            self.record(node, kind, "error", time.monotonic() - t0, None, f"{kind_of}: {err}")
             return False
         self.record(node, kind, "success", time.monotonic() - t0, affected)
         return True
@@ -122,13 +122,13 @@ def _full_order_fact(warehouse: Warehouse, shop: Shop) -> int:
 
 def _full_event_fact(warehouse: Warehouse, shop: Shop) -> int:
     rows = marts.fct_events(shop.raw("raw_events"), keep_synced_at=True)
-    warehouse.replace_all_partitions("fct_events", rows, "event_date", "event_id")
+    warehouse.replace_all_partitions("fct_events", rows, "event_date")
     return _rows(warehouse.read_partitioned("fct_events"))
 
 
 def full_build(
     spark: SparkSession, root: str, warehouse: Warehouse, block_on_failures: bool = True,
-    threads: int = THREADS,
+    threads: int = THREADS, land: bool = False,
 ) -> DataFrame:
     """Build staging views, run the checks, publish the marts, log the run.
 
@@ -136,6 +136,8 @@ def full_build(
     one job; a mart whose staging inputs failed a ``fail`` check is skipped
     (``block_on_failures``), while warnings never block.  Marts are published
     by staged swap; the customer dimension under its column contract.
+    With ``land`` the raw tables' landed days are stored in the warehouse too,
+    where daily runs go on from them.
     Snapshots are history and are not rebuilt here.  Independent marts are
     built from ``threads`` threads.  Returns the node results.
     """
@@ -184,6 +186,17 @@ def full_build(
         if not log.timed(name, "model", builders[name]):
             failed.add(name)
 
+    if land:
+        sources = Sources(spark, root)
+
+        # One range of days for all tables: a day that brought a table no rows is loaded, too.
+        last = max(history.last_landed_day(sources.table(name)) for name in RAW_KEYS)
+
+        def land_all(name: str, key: str) -> None:
+            RawTables(warehouse, key_col=key).land_bulk(name, sources.table(name), range(1, last + 1))
+
+        run_parallel([lambda n=n, k=k: log.timed(f"load:{n}", "load", lambda: land_all(n, k)) for n, k in RAW_KEYS.items()], threads)
+
     first_wave = [n for n in builders if n != "agg_daily_revenue"]
     run_parallel([lambda n=n: run_model(n) for n in first_wave], threads)
     run_model("agg_daily_revenue")
@@ -202,6 +215,19 @@ def land_day(
     run_parallel(steps, threads)
 
 
+# Raw tables whose rows change in place at the source.
+MUTABLE = ("raw_orders", "raw_customers")
+# What each step of the daily run reads.
+RUN_UPSTREAM = {
+    "apply_changes:customers": ("raw_customers", "customer_address_log"),
+    "fct_orders": ("raw_orders", "raw_order_items", "raw_products", "raw_payments"),
+    "fct_events": ("raw_events",),
+    "dim_products": ("raw_products",),
+    "fct_order_items": ("raw_orders", "raw_order_items", "raw_products"),
+    "dim_customers": ("raw_customers", "raw_orders", "raw_payments"),
+}
+
+
 class LandedSources(Sources):
     """Raw tables from the warehouse's landed copies; lookups from the landing root."""
 
@@ -211,7 +237,11 @@ class LandedSources(Sources):
 
     def table(self, name: str) -> DataFrame:
         if name in RAW_KEYS:
-            return self.warehouse.read_partitioned(name).select(*raw_schema(name).fieldNames())
+            columns = raw_schema(name).fieldNames()
+            rows = self.warehouse.read_partitioned(name).select(*columns)
+            if name in MUTABLE:  # a changed row lands again; its last landing is the current row
+                rows = latest_per_key(rows, "id", ["_synced_at", "_batch_day"], [c for c in columns if c != "id"]).select(*columns)
+            return rows
         return super().table(name)
 
 
@@ -235,10 +265,13 @@ def incremental_run(
     2. apply landed address changes to the stored customer table;
     3. update the order fact incrementally (high-water mark, delete+insert);
     4. rebuild the current and previous event days of the event fact;
-    5. refresh the daily revenue table from the order fact;
-    6. log the run.  Returns the node results.
+    5. rebuild the dimensions and the line fact;
+    6. refresh the daily revenue table from the order fact;
+    7. log the run.  Returns the node results.
 
-    Loads run side by side, and so do steps 2-4.
+    Loads run side by side, and so do steps 2-5.  A step whose tables did not
+    load is skipped.  Customers that landed for the first time are added, and an
+    event fact that is not stored yet is built from all landed events.
     """
     log = RunLog("run")
     land_day(spark, landing_root, warehouse, day, log, threads)
@@ -250,7 +283,10 @@ def incremental_run(
             log_rows, "customer_id", ["updated_at", "log_id"],
             ["updated_at", "log_id", "address", "city", "country_code", "_synced_at"],
         )
-        current = warehouse.read("customers") if warehouse.exists("customers") else shop.raw("raw_customers")
+        current = landed = shop.raw("raw_customers")
+        if warehouse.exists("customers"):
+            stored = warehouse.read("customers")
+            current = stored.unionByName(landed.join(stored.select("id"), "id", "left_anti"))
         updated = apply_changes(current, changes, "id", "customer_id",
                                 ["address", "city", "country_code"], ["updated_at", "_synced_at"])
         return _rows(warehouse.publish("customers", updated))
@@ -263,7 +299,9 @@ def incremental_run(
             shop.payment_methods,
         )
 
-    def event_days() -> int:
+    def event_days() -> int | None:
+        if not warehouse.has_partitions("fct_events"):
+            return _full_event_fact(warehouse, shop)
         fact = DayBatchedFact(
             warehouse, "fct_events",
             lambda rows: event_plans.event_batches(rows, keep_synced_at=True),
@@ -277,13 +315,23 @@ def incremental_run(
 
     outcome: dict[str, bool] = {}
 
+    missing = {r[0].removeprefix("load:") for r in log.rows if r[1] == "load" and r[2] == "error"}
+
     def step(node: str, fn: Callable[[], int | None]) -> None:
+        if lost := sorted(missing & set(RUN_UPSTREAM[node])):
+            log.record(node, "model", "skipped", None, None, "not loaded: " + ", ".join(lost))
+            return
         outcome[node] = log.timed(node, "model", fn)
 
     run_parallel([
         lambda: step("apply_changes:customers", customers),
         lambda: step("fct_orders", orders),
         lambda: step("fct_events", event_days),
+        lambda: step("dim_products", lambda: _rows(warehouse.publish("dim_products", shop.dim_products))),
+        lambda: step("fct_order_items", lambda: _rows(warehouse.publish("fct_order_items", shop.fct_order_items))),
+        lambda: step("dim_customers", lambda: _rows(warehouse.publish(
+            "dim_customers", shop.dim_customers, check=contract_check(model_schema("dim_customers"), ["customer_id"]),
+        ))),
     ], threads)
     if outcome.get("fct_orders") and fact.exists():
         log.timed("agg_daily_revenue", "model", daily_revenue)
@@ -304,11 +352,10 @@ def snapshot_run(
     """
     log = RunLog("snapshot")
     sources = Sources(spark, root)
-    last = day if day is not None else history.LAST_RUN
-    run_at = first_run_at + dt.timedelta(days=last)
 
     def customers() -> int:
         log_rows = sources.table("customer_address_log")
+        last = history.last_landed_day(log_rows) if day is None else day
         if warehouse.exists("snap_customers"):
             state = history.latest_states(log_rows, "customer_id", history.CUSTOMER_COLS, last)
             new = scd2.snapshot_timestamp(
@@ -320,11 +367,12 @@ def snapshot_run(
 
     def statuses() -> int:
         log_rows = sources.table("order_status_log")
+        last = history.last_landed_day(log_rows) if day is None else day
         if warehouse.exists("snap_order_status"):
             state = history.latest_states(log_rows, "order_id", history.ORDER_STATUS_COLS, last)
             new = scd2.snapshot_check(
                 warehouse.read("snap_order_status"), state, "order_id", list(history.ORDER_STATUS_COLS),
-                ["status"], run_at,
+                ["status"], first_run_at + dt.timedelta(days=last),
             )
         else:
             new = history.snap_order_status(log_rows, first_run_at, last_run=last)

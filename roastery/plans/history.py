@@ -27,6 +27,11 @@ LAST_RUN = 90
 AS_OF = dt.datetime(2029, 11, 15, 12, 0)
 
 
+def last_landed_day(log: DataFrame) -> int:
+    """The latest landing day of a change log, 0 when it is empty."""
+    return log.agg(F.max("_batch_day")).first()[0] or 0
+
+
 def snap_customers(address_log: DataFrame, last_run: int = LAST_RUN) -> DataFrame:
     """Customer address versions captured by the daily runs (timestamp rule)."""
     return scd2.replay_timestamp_snapshots(

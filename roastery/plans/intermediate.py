@@ -8,12 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastery.functions.money import MONEY
-from roastery.operators.joins import sized_broadcast
 from roastery.operators.pivot import pivot_sum
 
-# Largest number of distinct values a lookup column may contribute as columns.
-MAX_PIVOT_VALUES = 200
-
 
 def int_order_items_enriched(
     items: DataFrame, orders: DataFrame, products: DataFrame
@@ -21,11 +17,10 @@ def int_order_items_enriched(
     """Order lines joined to their order and product, orphans dropped.
 
     Inner equi-joins, so NULL or unknown keys drop the line.  Revenue is
-    quantity times the price paid on the line, not the catalog price.  The
-    catalog is broadcast when its size allows; lines and orders meet in a
-    shuffle join on ``order_id``.
+    quantity times the price paid on the line, not the catalog price.  Spark
+    chooses the joins by the inputs' sizes.
     """
-    catalog = sized_broadcast(products.select("product_id", "product_name", "category"))
+    catalog = products.select("product_id", "product_name", "category")
     return (
         items.join(orders.select("order_id", "customer_id", "ordered_at"), "order_id")
         .join(catalog, "product_id")
@@ -45,20 +40,17 @@ def int_order_items_enriched(
 
 
 def distinct_values(
-    df: DataFrame, column: str, fallback: Sequence[str] = (), limit: int = MAX_PIVOT_VALUES
+    df: DataFrame, column: str, fallback: Sequence[str] = ()
 ) -> list[str]:
     """Distinct non-NULL values of a lookup column in code-point order.
 
     Falls back to ``fallback`` when the column has no value.  These values
-    become columns, so more than ``limit`` of them is refused rather than
-    collected.
+    become the output's columns.
     """
     rows = (
         df.select(column).where(F.col(column).isNotNull()).distinct()
-        .orderBy(column).limit(limit + 1).collect()
+        .orderBy(column).collect()
     )
-    if len(rows) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values")
     values = [r[0] for r in rows]
     return values if values else list(fallback)
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from roastery.functions.keys import surrogate_key
 from roastery.functions.money import MONEY, money
 from roastery.operators.dedupe import earliest_copy
-from roastery.operators.joins import sized_broadcast
 from roastery.operators.ranking import global_ntile
 
 # Price tier thresholds in money: premium from 50.00, standard from 15.00.
@@ -94,7 +93,7 @@ def dim_customers(
     Unknown, lower-case-only or NULL country codes give NULL geography; a
     customer without orders has NULL order times and 0 orders and value.
     """
-    geo = sized_broadcast(countries.select("country_code", "country_name", "region"))
+    geo = countries.select("country_code", "country_name", "region")
     base = (
         customers.join(geo, "country_code", "left")
         .join(orders_per_customer, "customer_id", "left")

@@ -97,10 +97,10 @@ def _relationship_checks(shop: Shop, with_products: bool = True) -> list[tuple[s
     out += [
         ("stg_customers.country_code", checks.relationships(
             shop.stg_customers, "stg_customers", "country_code", shop.raw("country_codes"),
-            "country_code", broadcast_parent=True)),
+            "country_code")),
         ("stg_payments.payment_method", checks.relationships(
             shop.stg_payments, "stg_payments", "payment_method", shop.raw("payment_methods"),
-            "payment_method", broadcast_parent=True)),
+            "payment_method")),
     ]
     return out
 

@@ -18,6 +18,7 @@ def read_seed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return (
         spark.read.option("header", "true")
         .option("mode", "FAILFAST")
+        .option("enforceSchema", "false")  # a header in another order fails instead of loading swapped columns
         .schema(struct(SEED_DDL[name]))
         .csv(path)
     )

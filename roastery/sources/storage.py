@@ -20,7 +20,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
+POINTER = "_CURRENT-"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 DEFINITION = "_DEFINITION"
 
 
@@ -79,6 +80,14 @@ class _FS:
         if fs.exists(p):
             fs.delete(p, True)
 
+    def create_empty(self, path: str) -> None:
+        p, fs = self._path(path)
+        fs.create(p, False).close()
+
+    def list_files(self, path: str) -> list[str]:
+        p, fs = self._path(path)
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+
     def list_dirs(self, path: str) -> list[str]:
         p, fs = self._path(path)
         if not fs.exists(p):
@@ -98,19 +107,14 @@ def warehouse_for(spark: SparkSession) -> "Warehouse":
     return Warehouse(spark, root)
 
 
-def day_layout(df: DataFrame, day_col: str, key_col: str, files_per_day: int | None = None) -> DataFrame:
+def day_layout(df: DataFrame, day_col: str) -> DataFrame:
     """Lay ``df`` out for a write partitioned by ``day_col``.
 
-    Rows are hash-partitioned on the day and a bucket of ``key_col``, so each
-    write task holds one slice of one day: ``files_per_day`` files per day
-    instead of one file per task and day, and no single task holds a whole
-    day.  The default comes from ``roastery.files_per_day`` (1 when unset);
-    at scale set it so a file is a few hundred MB.
+    Rows of a day go together; adaptive execution then splits large days over
+    several tasks and joins small ones, by the session's advisory partition
+    size, so no task has to write a whole large day.
     """
-    if files_per_day is None:
-        files_per_day = int(df.sparkSession.conf.get("roastery.files_per_day", "1"))
-    bucket = F.pmod(F.xxhash64(F.col(key_col)), F.lit(max(int(files_per_day), 1)))
-    return df.repartition(F.col(day_col), bucket)
+    return df.hint("rebalance", F.col(day_col))
 
 
 class Warehouse:
@@ -126,10 +130,20 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self.fs.exists(f"{self.table_path(name)}/{POINTER}")
+        return bool(self._pointers(name))
 
     def current_version(self, name: str) -> str:
-        return self.fs.read_text(f"{self.table_path(name)}/{POINTER}").strip()
+        return max(self._pointers(name)).removeprefix(POINTER)
+
+    def _pointers(self, name: str) -> list[str]:
+        return [f for f in self.fs.list_files(self.table_path(name)) if f.startswith(POINTER)]
+
+    def _make_current(self, name: str, version: str) -> None:
+        """Point the table to ``version``: versions sort by time, and the newest pointer counts.
+
+        Nothing is deleted or renamed, so the table is never without a current version.
+        """
+        self.fs.create_empty(f"{self.table_path(name)}/{POINTER}{version}")
 
     def read(self, name: str) -> DataFrame:
         """The published version of ``name``."""
@@ -159,7 +173,7 @@ class Warehouse:
         written = self.spark.read.parquet(staged)
         if check is not None:
             check(written)
-        self.fs.write_text(f"{self.table_path(name)}/{POINTER}", version)
+        self._make_current(name, version)
         return written
 
     def refresh(
@@ -242,7 +256,7 @@ class Warehouse:
             filled_values = [
                 r[0] for r in df.select(partition_col).distinct().collect()
             ]
-        filled = {str(v) for v in filled_values}
+        filled = {NULL_PARTITION if v is None else str(v) for v in filled_values}
         stored = set(self.fs.list_dirs(path))
         empty_batch = df.limit(0).drop(partition_col)
         for value in sorted(wanted - filled):
@@ -287,8 +301,8 @@ class Warehouse:
         rebuilt.write.partitionBy(partition_col).parquet(staged)
         restaged = self.spark.read.parquet(staged).select(*fresh.columns)
         self.replace_partitions(
-            name, day_layout(restaged, partition_col, key), partition_col,
-            window_values=[str(v) for v in touched if v is not None],
+            name, day_layout(restaged, partition_col), partition_col,
+            window_values=[NULL_PARTITION if v is None else str(v) for v in touched],
         )
         self.fs.remove_tree(staged)
         return touched
@@ -304,7 +318,7 @@ class Warehouse:
         df.write.parquet(folder)
         return self.spark.read.parquet(folder).select(*df.columns), folder
 
-    def replace_all_partitions(self, name: str, df: DataFrame, partition_col: str, key: str) -> None:
+    def replace_all_partitions(self, name: str, df: DataFrame, partition_col: str) -> None:
         """Full refresh of a partitioned table: exactly ``df`` afterwards.
 
         ``df`` is written once, partitioned, into a new version folder, and the
@@ -313,10 +327,10 @@ class Warehouse:
         """
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
-        day_layout(df, partition_col, key).write.partitionBy(partition_col).parquet(
+        day_layout(df, partition_col).write.partitionBy(partition_col).parquet(
             f"{self.table_path(name)}/{version}"
         )
-        self.fs.write_text(f"{self.table_path(name)}/{POINTER}", version)
+        self._make_current(name, version)
 
     # -- append-only logs ------------------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:

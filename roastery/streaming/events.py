@@ -59,9 +59,9 @@ class EventFactSink:
         Staged first, so the rewrite never reads the files it replaces.
         """
         staged = self._staging()
-        day_layout(rows, "event_date", "event_id").write.partitionBy("event_date").parquet(staged)
+        day_layout(rows, "event_date").write.partitionBy("event_date").parquet(staged)
         restaged = rows.sparkSession.read.parquet(staged).select(*rows.columns)
-        self.warehouse.replace_partitions(self.name, day_layout(restaged, "event_date", "event_id"), "event_date")
+        self.warehouse.replace_partitions(self.name, day_layout(restaged, "event_date"), "event_date")
         self.warehouse.fs.remove_tree(staged)
 
     def _rewrite(self, fresh: DataFrame, days: list) -> None:
@@ -78,7 +78,7 @@ class EventFactSink:
                 return
             touched = self._days_filter(days)
             if not self.warehouse.has_partitions(self.name):
-                day_layout(fresh, "event_date", "event_id").write.mode("append").partitionBy(
+                day_layout(fresh, "event_date").write.mode("append").partitionBy(
                     "event_date"
                 ).parquet(self.warehouse.partitioned_path(self.name))
             else:
@@ -94,7 +94,7 @@ class EventFactSink:
                     new_rows = seen.where(F.col("_stored_at").isNull()).drop("_stored_at")
                     if earlier:
                         new_rows = new_rows.where(~self._days_filter(earlier))
-                    day_layout(new_rows, "event_date", "event_id").write.mode("append").partitionBy(
+                    day_layout(new_rows, "event_date").write.mode("append").partitionBy(
                         "event_date"
                     ).parquet(self.warehouse.partitioned_path(self.name))
                     if earlier:
@@ -109,7 +109,7 @@ class EventFactSink:
             fresh.unpersist()
 
     def compact(self, days: list) -> None:
-        """Rewrite the given days into ``roastery.files_per_day`` files each; rows unchanged."""
+        """Rewrite the given days into few files; rows unchanged."""
         if days and self.warehouse.has_partitions(self.name):
             self._replace_days(self.warehouse.read_partitioned(self.name).where(self._days_filter(days)))
 

@@ -352,8 +352,8 @@ def test_snapshot_run_extends_stored_history_by_one_run(spark, scratch):
 def test_full_refresh_of_a_partitioned_table_drops_vanished_rows(spark, scratch):
     wh = Warehouse(spark, scratch)
     ddl = "k bigint, v string, p int"
-    wh.replace_all_partitions("t", spark.createDataFrame([(1, "a", 1), (2, "b", 2)], ddl), "p", "k")
-    wh.replace_all_partitions("t", spark.createDataFrame([(1, "a2", 1), (3, "c", 3)], ddl), "p", "k")
+    wh.replace_all_partitions("t", spark.createDataFrame([(1, "a", 1), (2, "b", 2)], ddl), "p")
+    wh.replace_all_partitions("t", spark.createDataFrame([(1, "a2", 1), (3, "c", 3)], ddl), "p")
     assert sorted(tuple(r) for r in wh.read_partitioned("t").select("k", "v", "p").collect()) == [
         (1, "a2", 1), (3, "c", 3),
     ]

@@ -75,7 +75,7 @@ def test_backfill_over_the_whole_range_recovers_the_full_event_fact(spark, scrat
         wh, "fct_events", lambda rows: events.event_batches(rows, keep_synced_at=True),
         "event_ts", "event_date", "event_id",
     )
-    wh.replace_all_partitions("fct_events", events.lookback_replay(raw, keep_synced_at=True), "event_date", "event_id")
+    wh.replace_all_partitions("fct_events", events.lookback_replay(raw, keep_synced_at=True), "event_date")
     replayed = fact.read().count()
     full = marts.fct_events(raw, keep_synced_at=True)
     start, end = dt.date(2029, 9, 30), dt.date(2029, 12, 30)

@@ -9,19 +9,20 @@ the others return a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roastery.operators import scd2
 from roastery.operators.contracts import contract_check
 from roastery.operators.microbatch import DayBatchedFact
-from roastery.plans import analyses, build, events, history, intermediate, marts, quality, staging
+from roastery.plans import analyses, behaviour, build, events, history, intermediate, mart_checks, marts, quality, staging
 from roastery.plans.orders_incremental import OrderFact
 from roastery.plans.shop import Shop
 from roastery.schemas import conform, model_schema
 from roastery.sources.raw import Sources, read_source, source_path
 from roastery.sources.seeds import read_seed_parquet, stacked_lookups
-from roastery.sources.storage import day_layout, warehouse_for
+from roastery.sources.storage import Warehouse, day_layout, warehouse_for
 
 # Day 1 of the shop's landing calendar.
 FIRST_DAY = "2029-10-01"
@@ -216,6 +217,21 @@ def event_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
     return analyses.event_funnel_daily(Shop(spark, root).fct_events)
 
 
+def event_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of signed-in customers, split where they paused for more than half an hour."""
+    return behaviour.event_sessions(Shop(spark, root).fct_events)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many first-time buyers of a week order again in each later week, and what they spend."""
+    return behaviour.customer_retention(Shop(spark, root).fct_orders)
+
+
+def revenue_report_as_of(spark: SparkSession, root: str, day: int = 45) -> DataFrame:
+    """Weekly revenue by region as reported after landing day ``day``, beside today's figures."""
+    return behaviour.revenue_report_as_of(spark, root, day)
+
+
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Status transitions of orders with their count and mean duration in hours."""
     return analyses.order_status_transitions(Shop(spark, root).raw("order_status_log"))
@@ -306,6 +322,24 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_suite(Shop(spark, root))
 
 
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicated values of columns that must be unique, with their number of rows."""
+    return mart_checks.check_unique(Shop(spark, root))
+
+
+def check_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Every check on the marts with its failure count and status."""
+    shop = Shop(spark, root)
+    tables = {name: getattr(shop, name) for name in mart_checks.MART_KEYS}
+    return mart_checks.check_marts(tables, shop.int_order_payments, shop.stg_customers)
+
+
+def check_recent_orders(spark: SparkSession, root: str, today: dt.date = dt.date(2029, 12, 30)) -> DataFrame:
+    """Orders of the 30 days before ``today`` that break a rule of the order fact."""
+    shop = Shop(spark, root)
+    return mart_checks.check_recent_orders(shop.fct_orders, shop.stg_customers, today)
+
+
 def store_failures(spark: SparkSession, root: str) -> DataFrame:
     """Store the failing order statuses as a table, replaced on every run."""
     failures = quality.order_status_failures(Shop(spark, root).stg_orders)
@@ -337,7 +371,7 @@ def run_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def source_scan(spark: SparkSession, root: str, name: str = "raw_orders") -> DataFrame:
     """A raw table read with its declared schema, rows unchanged."""
-    return read_source(spark, root, name)
+    return read_source(spark, root, name, check_all_files=True)
 
 
 def seed_load(spark: SparkSession, root: str) -> DataFrame:
@@ -359,14 +393,19 @@ def _order_status_history(spark: SparkSession, root: str) -> DataFrame:
     return history.snap_order_status(log, last_run=history.last_landed_day(log))
 
 
+def _history_store(spark: SparkSession, root: str) -> Warehouse:
+    """Where the histories of one landing folder are kept, apart from those of other folders."""
+    return Warehouse(spark, f"{warehouse_for(spark).root}/history-{hashlib.md5(root.rstrip('/').encode()).hexdigest()}")
+
+
 def snap_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the daily address snapshots and store the history."""
-    return warehouse_for(spark).publish("snap_customers", _customer_history(spark, root))
+    """The stored address history after one more snapshot run; the first call replays the daily runs."""
+    return build.capture_customers(spark, root, _history_store(spark, root))
 
 
 def snap_order_status(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the daily status snapshots and store the history."""
-    return warehouse_for(spark).publish("snap_order_status", _order_status_history(spark, root))
+    """The stored status history after one more snapshot run; the first call replays the daily runs."""
+    return build.capture_order_statuses(spark, root, _history_store(spark, root))
 
 
 def scd2_current(spark: SparkSession, root: str) -> DataFrame:
@@ -427,7 +466,7 @@ def fct_events_microbatch(
 ) -> DataFrame:
     """First build of the event fact as one replaceable batch per event day."""
     fact = _event_fact(spark, "fct_events_microbatch")
-    fact.replace_window(Sources(spark, root).table("raw_events"), begin, now.date())
+    fact.build_window(Sources(spark, root).table("raw_events"), begin, now)
     return conform(fact.read(), "fct_events")
 
 

@@ -115,6 +115,26 @@ def unique(df: DataFrame, table: str, column: str) -> DataFrame:
     )
 
 
+def key_and_row_failures(df: DataFrame, table: str, key: str, rules: dict[str, Column]) -> DataFrame:
+    """(check_name, failures) of the key's unique and not_null checks and of row ``rules``, in one pass.
+
+    A rule is true for a row that breaks it.  Rows are added up per key first,
+    so a key that fills a large part of the table is one row from each task.
+    """
+    names = {f"_r{i}": name for i, name in enumerate(rules)}
+    per_key = df.groupBy(F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(rules[name]).alias(c) for c, name in names.items()]
+    )
+    totals = {
+        f"unique:{table}.{key}": F.count_if(F.col("_key").isNotNull() & (F.col("_n") > 1)),
+        f"not_null:{table}.{key}": F.sum(F.when(F.col("_key").isNull(), F.col("_n"))),
+        **{name: F.sum(c) for c, name in names.items()},
+    }
+    counted = per_key.agg(*[F.coalesce(total, F.lit(0)).alias(f"_t{i}") for i, total in enumerate(totals.values())])
+    rows = [F.struct(F.lit(name).alias("check_name"), F.col(f"_t{i}").alias("failures")) for i, name in enumerate(totals)]
+    return counted.select(F.inline(F.array(*rows)))
+
+
 def accepted_range(
     df: DataFrame, column: str, min_value=None, max_value=None, inclusive: bool = True
 ) -> DataFrame:

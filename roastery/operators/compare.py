@@ -11,9 +11,9 @@ def multiset_diff(a: DataFrame, b: DataFrame, a_side: str, b_side: str) -> DataF
 
     Values compare by type with NULL equal to NULL; a row occurring k more
     times on one side appears k times, tagged with that side's name in
-    ``side``.  ``exceptAll`` runs as a shuffle on all columns.
+    ``side``.  Both sides are read once and counted in one grouping.
     """
-    b = b.select(*a.columns)
-    only_a = a.exceptAll(b).select(F.lit(a_side).alias("side"), *a.columns)
-    only_b = b.exceptAll(a).select(F.lit(b_side).alias("side"), *a.columns)
-    return only_a.unionByName(only_b)
+    both = a.withColumn("_n", F.lit(1)).unionByName(b.select(*a.columns).withColumn("_n", F.lit(-1)))
+    left = both.groupBy(*a.columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    repeated = left.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_n"))))
+    return repeated.select(F.when(F.col("_n") > 0, a_side).otherwise(b_side).alias("side"), *a.columns)

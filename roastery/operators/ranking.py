@@ -104,55 +104,3 @@ def global_ntile(
     return ranked.withColumn(
         tile_col, tile_of_rank(F.col("_rank"), F.col("_total"), k)
     ).drop("_rank", "_total")
-
-
-def with_previous(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    carry: Sequence[str],
-    prefix: str = "prev_",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add, for each row, ``carry`` columns of the previous row of its ``key``.
-
-    Rows are range-partitioned on (``key``, ``order``), so one very active
-    key spreads over several tasks instead of one window partition.  Within
-    a range partition the predecessor is a ``lag``; the first row of a key
-    in a partition takes the last row of the nearest earlier non-empty
-    partition when it has the same key.  Those last rows are one per
-    partition and are broadcast.  ``order`` must order each key's rows
-    totally.  The range-partitioned rows are checkpointed so partition
-    membership stays fixed if a task is retried.
-    """
-    checkpoint_dir(df.sparkSession)
-    sort_cols = [F.col(key), *[F.col(c) for c in order]]
-    ranged = (
-        _range_partitioned(df, sort_cols, partitions)
-        .sortWithinPartitions(*sort_cols)
-        .checkpoint(eager=True)
-        .withColumn("_part", F.spark_partition_id())
-    )
-    w = Window.partitionBy(key, "_part").orderBy(*order)
-    local = ranged.select(
-        "*",
-        F.lag(F.lit(1)).over(w).isNull().alias("_first"),
-        *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in carry],
-    )
-    last = ranged.groupBy("_part").agg(
-        F.max_by(F.struct(F.col(key).alias("k"), *[F.col(c) for c in carry]), F.struct(*sort_cols)).alias("_last")
-    )
-    boundary = last.select(
-        "_part", F.lag("_last").over(Window.orderBy("_part")).alias("_before")
-    )
-    joined = local.join(F.broadcast(boundary), "_part", "left")
-    from_before = F.col("_first") & F.coalesce(F.col("_before.k") == F.col(key), F.lit(False))
-    out = joined.select(
-        *[c for c in df.columns],
-        *[
-            F.when(from_before, F.col(f"_before.{c}")).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
-            for c in carry
-        ],
-        F.when(F.col("_first"), from_before).otherwise(F.lit(True)).alias(f"_has_{prefix}"),
-    )
-    return out

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from roastery.functions.dates import day_number, hours_between, week_start
 from roastery.functions.money import MONEY, money
-from roastery.operators.ranking import with_previous
 from roastery.operators.rollup import metric_rollup
 
 # Funnel steps in order, with the event types that reach them.
@@ -237,19 +236,15 @@ def event_funnel_daily(events: DataFrame) -> DataFrame:
 def order_status_transitions(status_log: DataFrame) -> DataFrame:
     """Count status transitions and their mean duration in hours.
 
-    Identical copies collapse in a ``distinct`` (combined map-side, so a hot
-    group of copies never reaches one task whole).  Each row is then paired
-    with the previous row of its order by (``updated_at``, ``log_id``) through
-    a range-partitioned predecessor, so even an order with a huge log is
-    spread over many tasks.
+    Identical copies of a log row count once.  Each row is paired with the
+    previous one of its order by (``updated_at``, ``log_id``).
     """
     single = status_log.select("order_id", "log_id", "status", "updated_at").distinct()
-    paired = with_previous(single, "order_id", ["updated_at", "log_id"], ["status", "updated_at"])
-    pairs = paired.where(F.col("_has_prev_")).select(
-        F.col("prev_status").alias("from_status"),
-        F.col("status").alias("to_status"),
-        F.col("prev_updated_at").alias("_from_ts"),
-        F.col("updated_at").alias("_to_ts"),
+    in_order = Window.partitionBy("order_id").orderBy("updated_at", "log_id")
+    before = F.lag(F.struct("status", "updated_at")).over(in_order)
+    pairs = single.withColumn("_from", before).where("_from IS NOT NULL").select(
+        F.col("_from.status").alias("from_status"), F.col("status").alias("to_status"),
+        F.col("_from.updated_at").alias("_from_ts"), F.col("updated_at").alias("_to_ts"),
     )
     return pairs.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"),

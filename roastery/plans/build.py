@@ -21,7 +21,7 @@ from roastery.operators import scd2
 from roastery.operators.contracts import contract_check
 from roastery.operators.microbatch import DayBatchedFact
 from roastery.plans import events as event_plans
-from roastery.plans import history, marts, orders_incremental, quality
+from roastery.plans import history, mart_checks, marts, orders_incremental, quality
 from roastery.plans.shop import Shop
 from roastery.schemas import model_schema, raw_schema
 from roastery.sources.landing import RawTables, apply_changes, latest_per_key
@@ -45,7 +45,7 @@ MART_UPSTREAM = {
     "fct_orders": ("stg_orders", "stg_order_items", "stg_products", "stg_payments"),
     "dim_customers": ("stg_customers", "stg_orders", "stg_payments"),
     "fct_events": ("stg_events",),
-    "agg_daily_revenue": ("stg_orders", "stg_order_items", "stg_products", "stg_payments"),
+    "agg_daily_revenue": ("fct_orders", "stg_orders", "stg_order_items", "stg_products", "stg_payments"),
 }
 
 # Raw tables with their row key, as stored by landing day.
@@ -182,6 +182,7 @@ def full_build(
             return
         if name == "agg_daily_revenue" and "fct_orders" in failed:
             log.record(name, "model", "skipped", None, None, "upstream fct_orders not built")
+            failed.add(name)
             return
         if not log.timed(name, "model", builders[name]):
             failed.add(name)
@@ -199,7 +200,23 @@ def full_build(
 
     first_wave = [n for n in builders if n != "agg_daily_revenue"]
     run_parallel([lambda n=n: run_model(n) for n in first_wave], threads)
+
+    def check_built(names: list[str]) -> None:
+        """Check the published marts; a failing order fact holds back the revenue table."""
+        partitioned = ("fct_orders", "fct_events")
+        tables = {n: warehouse.read_partitioned(n) if n in partitioned else warehouse.read(n) for n in names if n not in failed}
+        if not tables:
+            return
+        t0 = time.monotonic()
+        found = mart_checks.check_marts(tables, shop.int_order_payments, shop.stg_customers).collect()
+        for r in found:
+            log.record(r["check_name"], "test", r["status"], (time.monotonic() - t0) / len(found), r["failures"])
+            if r["status"] == "fail":
+                blocked.add(r["check_name"].split(":", 1)[1].split(".", 1)[0])
+
+    check_built(first_wave)
     run_model("agg_daily_revenue")
+    check_built(["agg_daily_revenue"])
     return log.publish(warehouse)
 
 
@@ -340,6 +357,36 @@ def incremental_run(
     return log.publish(warehouse)
 
 
+def capture_customers(spark: SparkSession, root: str, warehouse: Warehouse, day: int | None = None) -> DataFrame:
+    """One more snapshot run of the stored address history; without one, the runs up to ``day`` are replayed to start it."""
+    rows = Sources(spark, root).table("customer_address_log")
+    last = history.last_landed_day(rows) if day is None else day
+    if warehouse.exists("snap_customers"):
+        state = history.latest_states(rows, "customer_id", history.CUSTOMER_COLS, last)
+        new = scd2.snapshot_timestamp(warehouse.read("snap_customers"), state, "customer_id", list(history.CUSTOMER_COLS))
+    else:
+        new = history.snap_customers(rows, last_run=last)
+    return warehouse.publish("snap_customers", new)
+
+
+def capture_order_statuses(
+    spark: SparkSession, root: str, warehouse: Warehouse, day: int | None = None,
+    first_run_at: dt.datetime = history.FIRST_RUN_AT,
+) -> DataFrame:
+    """One more snapshot run of the stored status history; without one, the runs up to ``day`` are replayed to start it."""
+    rows = Sources(spark, root).table("order_status_log")
+    last = history.last_landed_day(rows) if day is None else day
+    if warehouse.exists("snap_order_status"):
+        state = history.latest_states(rows, "order_id", history.ORDER_STATUS_COLS, last)
+        new = scd2.snapshot_check(
+            warehouse.read("snap_order_status"), state, "order_id", list(history.ORDER_STATUS_COLS),
+            ["status"], first_run_at + dt.timedelta(days=last),
+        )
+    else:
+        new = history.snap_order_status(rows, first_run_at, last_run=last)
+    return warehouse.publish("snap_order_status", new)
+
+
 def snapshot_run(
     spark: SparkSession, root: str, warehouse: Warehouse, day: int | None = None,
     first_run_at: dt.datetime = history.FIRST_RUN_AT,
@@ -347,39 +394,11 @@ def snapshot_run(
     """Capture both histories after landing day ``day`` (never part of a full build).
 
     A stored history gets one more snapshot run over the logs' state as of
-    that day (``day`` omitted: everything landed).  Without stored history the
-    runs up to that day are replayed once to start it.  Returns the node results.
+    that day (``day`` omitted: everything landed).  Returns the node results.
     """
     log = RunLog("snapshot")
-    sources = Sources(spark, root)
-
-    def customers() -> int:
-        log_rows = sources.table("customer_address_log")
-        last = history.last_landed_day(log_rows) if day is None else day
-        if warehouse.exists("snap_customers"):
-            state = history.latest_states(log_rows, "customer_id", history.CUSTOMER_COLS, last)
-            new = scd2.snapshot_timestamp(
-                warehouse.read("snap_customers"), state, "customer_id", list(history.CUSTOMER_COLS)
-            )
-        else:
-            new = history.snap_customers(log_rows, last_run=last)
-        return _rows(warehouse.publish("snap_customers", new))
-
-    def statuses() -> int:
-        log_rows = sources.table("order_status_log")
-        last = history.last_landed_day(log_rows) if day is None else day
-        if warehouse.exists("snap_order_status"):
-            state = history.latest_states(log_rows, "order_id", history.ORDER_STATUS_COLS, last)
-            new = scd2.snapshot_check(
-                warehouse.read("snap_order_status"), state, "order_id", list(history.ORDER_STATUS_COLS),
-                ["status"], first_run_at + dt.timedelta(days=last),
-            )
-        else:
-            new = history.snap_order_status(log_rows, first_run_at, last_run=last)
-        return _rows(warehouse.publish("snap_order_status", new))
-
     run_parallel([
-        lambda: log.timed("snap_customers", "snapshot", customers),
-        lambda: log.timed("snap_order_status", "snapshot", statuses),
+        lambda: log.timed("snap_customers", "snapshot", lambda: _rows(capture_customers(spark, root, warehouse, day))),
+        lambda: log.timed("snap_order_status", "snapshot", lambda: _rows(capture_order_statuses(spark, root, warehouse, day, first_run_at))),
     ])
     return log.publish(warehouse)

@@ -8,7 +8,6 @@ reported.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -168,69 +167,35 @@ def check_equal_rowcount(orders_fact: DataFrame, orders: DataFrame) -> DataFrame
     return checks.equal_rowcount(orders_fact, orders, "fct_orders", "stg_orders")
 
 
-@dataclass(frozen=True)
-class CheckResult:
-    name: str
-    failures: DataFrame
-    severity: str = "fail"
-
-
-def suite(shop: Shop) -> list[CheckResult]:
-    """The configured checks on the staged tables, each with its severity.
-
-    ``failures`` is a one-row count: failing rows for row checks (NULLs,
-    non-positive values) and failing values for value checks (duplicated
-    keys, unknown enum values, orphan keys).  The row checks of one table
-    share a single aggregate pass over it.
-    """
-    out: list[CheckResult] = []
-    for table, col in STAGING_KEYS:
-        u = checks.unique(getattr(shop, table), table, col)
-        out.append(CheckResult(f"unique:{table}.{col}", u.agg(F.count(F.lit(1)).alias("failures"))))
-
-    row_checks: dict[str, list[tuple[str, object]]] = {}
-    for table, col in STAGING_KEYS + REQUIRED_COLUMNS:
-        row_checks.setdefault(table, []).append((f"not_null:{table}.{col}", F.col(col).isNull()))
-    for table, col in POSITIVE_COLUMNS:
-        row_checks.setdefault(table, []).append((f"positive_value:{table}.{col}", F.col(col) <= 0))
-    fused = {}
-    for table, conds in row_checks.items():
-        counts = getattr(shop, table).agg(*[F.count_if(c).alias(f"_c{i}") for i, (_, c) in enumerate(conds)])
-        for i, (name, _) in enumerate(conds):
-            fused[name] = counts.select(F.col(f"_c{i}").alias("failures"))
-    for table, col in STAGING_KEYS + REQUIRED_COLUMNS:
-        out.append(CheckResult(f"not_null:{table}.{col}", fused[f"not_null:{table}.{col}"]))
-
-    av = [
-        ("stg_orders.status", checks.accepted_values(shop.stg_orders, "stg_orders", "status", ORDER_STATUSES), "fail"),
-        ("stg_events.event_type", checks.accepted_values(shop.stg_events, "stg_events", "event_type", EVENT_TYPES), "warn"),
-    ]
-    for name, df, severity in av:
-        out.append(CheckResult(f"accepted_values:{name}", df.agg(F.count(F.lit(1)).alias("failures")), severity))
-    for name, df in _relationship_checks(shop, with_products=False):
-        out.append(CheckResult(f"relationships:{name}", df.agg(F.count(F.lit(1)).alias("failures"))))
-    for table, col in POSITIVE_COLUMNS:
-        name = f"positive_value:{table}.{col}"
-        out.append(CheckResult(name, fused[name]))
-    return out
+# Checks that only report; all others fail.
+WARN_ONLY = ("accepted_values:stg_events.event_type",)
 
 
 def check_suite(shop: Shop) -> DataFrame:
-    """Each configured check's failure count and pass, warn or fail.
+    """Each configured check on the staged tables with its failure count and pass, warn or fail.
 
-    The one-row counts are stacked into one relation, so the suite runs as a
-    single Spark job.
+    NULLs and non-positive values count as rows; duplicated keys, unknown
+    values and orphan keys as values.  The key and row checks of a table share
+    one pass over it, and the whole suite runs as one Spark job.
     """
+    rules: dict[str, dict] = {table: {} for table, _ in STAGING_KEYS}
+    for table, col in REQUIRED_COLUMNS:
+        rules[table][f"not_null:{table}.{col}"] = F.col(col).isNull()
+    for table, col in POSITIVE_COLUMNS:
+        rules[table][f"positive_value:{table}.{col}"] = F.col(col) <= 0
     report = None
-    for c in suite(shop):
-        row = c.failures.select(
-            F.lit(c.name).alias("check_name"),
-            F.col("failures").cast("bigint").alias("failures"),
-        ).withColumn(
-            "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit(c.severity))
-        )
-        report = row if report is None else report.unionByName(row)
-    return report
+    for table, key in STAGING_KEYS:
+        part = checks.key_and_row_failures(getattr(shop, table), table, key, rules[table])
+        report = part if report is None else report.unionByName(part)
+    values = {
+        "accepted_values:stg_orders.status": checks.accepted_values(shop.stg_orders, "stg_orders", "status", ORDER_STATUSES),
+        "accepted_values:stg_events.event_type": checks.accepted_values(shop.stg_events, "stg_events", "event_type", EVENT_TYPES),
+        **{f"relationships:{name}": df for name, df in _relationship_checks(shop, with_products=False)},
+    }
+    for name, df in values.items():
+        report = report.unionByName(df.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures"))
+    severity = F.when(F.col("check_name").isin(*WARN_ONLY), "warn").otherwise("fail")
+    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(severity))
 
 
 class ChecksFailed(RuntimeError):

@@ -39,9 +39,9 @@ def model_ctes(methods: Sequence[str] = PAYMENT_METHODS) -> list[tuple[str, str]
     ]
 
 
-def standalone(select_sql: str, methods: Sequence[str] = PAYMENT_METHODS) -> str:
-    """``select_sql`` preceded by every model as a CTE."""
-    ctes = ",\n".join(f"{name} AS ({sql.strip()})" for name, sql in model_ctes(methods))
+def standalone(select_sql: str, methods: Sequence[str] = PAYMENT_METHODS, extra: Sequence[tuple[str, str]] = ()) -> str:
+    """``select_sql`` preceded by every model, and the ``extra`` (name, SQL), as CTEs."""
+    ctes = ",\n".join(f"{name} AS ({sql.strip()})" for name, sql in [*model_ctes(methods), *extra])
     return f"WITH {ctes}\n{select_sql.strip()}"
 
 

@@ -67,9 +67,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stream progress.
 
     Read from the session: the context's checkpoint folder, else
-    ``spark.checkpoint.dir``.  When neither is set, a ``_checkpoints`` folder
-    under the session's table folder (``spark.sql.warehouse.dir``, shared
-    storage on a cluster) is set on the context and used.
+    ``spark.checkpoint.dir``.  When neither is set, a local session uses a
+    ``_checkpoints`` folder under ``spark.sql.warehouse.dir``; on a cluster,
+    whose machines may not share that folder, it is an error.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir()
@@ -77,6 +77,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured
     chosen = spark.conf.get("spark.checkpoint.dir", None)
     if not chosen:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         chosen = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(chosen)
     return sc.getCheckpointDir()

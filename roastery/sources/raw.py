@@ -9,6 +9,7 @@ instead of silently turning into NULLs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roastery.schemas import RAW_DDL, SEED_DDL, raw_schema
@@ -50,14 +51,23 @@ def read_source(
 ) -> DataFrame:
     """Read source ``name`` under ``root`` with its declared schema.
 
-    The stored schema comes from Parquet footers (one file, or every file when
-    ``check_all_files`` is set, which Spark merges in a parallel job).
+    The stored schema comes from one file's footer.  With ``check_all_files``
+    every file must carry every declared column with its type: Spark merges all
+    footers, which finds retyped columns, and files in which a column has no
+    value at all are opened for their own schema.  That reads the table once.
     """
     declared = schema or raw_schema(name)
     path = source_path(root, name)
     reader = spark.read.option("mergeSchema", str(check_all_files).lower())
     check_schema(reader.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    rows = spark.read.schema(declared).parquet(path)
+    if check_all_files:
+        filled = rows.groupBy(F.col("_metadata.file_path").alias("_file")).agg(
+            F.least(*[F.count(F.col(c)) for c in declared.fieldNames()], F.lit(1)).alias("_least")
+        )
+        for row in filled.where("_least = 0").select("_file").collect():
+            check_schema(spark.read.parquet(row["_file"]).schema, declared, f"{name}, file {row['_file']}")
+    return rows
 
 
 class Sources:

@@ -160,7 +160,8 @@ class Warehouse:
         """Write ``df`` as a new version, check it, then make it current.
 
         ``check`` runs on the staged copy and raises to refuse the publish; the
-        previous version then stays current.  Returns the published table.
+        previous version then stays current and the staged copy is removed.
+        Returns the published table.
         """
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
@@ -172,7 +173,11 @@ class Warehouse:
         writer.parquet(staged)
         written = self.spark.read.parquet(staged)
         if check is not None:
-            check(written)
+            try:
+                check(written)
+            except Exception:
+                self.fs.remove_tree(staged)
+                raise
         self._make_current(name, version)
         return written
 

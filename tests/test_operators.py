@@ -253,24 +253,6 @@ def test_run_audit_counts_outcomes(spark):
     assert got == {"a": (6, 3, 2), "b": (1, 0, 0)}
 
 
-@pytest.mark.parametrize("parts", [1, 3, 7])
-def test_with_previous_matches_a_window_even_for_one_hot_key(spark, parts):
-    from pyspark.sql import Window
-
-    from roastery.operators.ranking import with_previous
-
-    # Key 1 holds most rows; keys 2 and 3 are small, key 4 has one row.
-    rows = [(1, i, f"s{i % 3}") for i in range(60)] + [(2, 5, "a"), (2, 1, "b"), (3, 2, "c"), (3, 9, None), (4, 0, "z")]
-    df = spark.createDataFrame(rows, "k bigint, t int, s string")
-    got = with_previous(df, "k", ["t"], ["s", "t"], partitions=parts)
-    w = Window.partitionBy("k").orderBy("t")
-    want = df.select("k", "t", "s", F.lag("s").over(w).alias("prev_s"), F.lag("t").over(w).alias("prev_t"),
-                     F.lag(F.lit(1)).over(w).isNotNull().alias("_has_prev_"))
-    assert sorted(map(tuple, got.select(*want.columns).collect()), key=repr) == sorted(
-        map(tuple, want.collect()), key=repr
-    )
-
-
 def test_high_water_mark_is_zone_free(spark):
     t = dt.datetime
     before = spark.conf.get("spark.sql.session.timeZone")

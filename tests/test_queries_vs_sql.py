@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from roastery import jobs
-from roastery.plans import analyses, events, history, intermediate, quality
+from roastery.plans import analyses, behaviour, events, history, intermediate, mart_checks, quality
 from roastery.plans import reference_sql as ref
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir, duck_for
@@ -63,6 +63,14 @@ CASES.update({
     "fct_events_microbatch": (jobs.fct_events_microbatch, events.FCT_EVENTS_MICROBATCH_SQL),
     "fct_events_lookback": (jobs.fct_events_lookback, events.FCT_EVENTS_LOOKBACK_SQL),
     "fct_events_backfill": (jobs.fct_events_backfill, events.FCT_EVENTS_BACKFILL_SQL),
+    "event_sessions": (jobs.event_sessions, ref.standalone(behaviour.EVENT_SESSIONS_SQL)),
+    "customer_retention": (
+        jobs.customer_retention, ref.standalone(behaviour.CUSTOMER_RETENTION_SQL, extra=behaviour.CUSTOMER_RETENTION_PARTS)
+    ),
+    "revenue_report_as_of": (jobs.revenue_report_as_of, ref.standalone(behaviour.REVENUE_REPORT_AS_OF_SQL)),
+    "check_unique": (jobs.check_unique, ref.standalone(mart_checks.CHECK_UNIQUE_SQL)),
+    "check_marts": (jobs.check_marts, ref.standalone(mart_checks.CHECK_MARTS_SQL)),
+    "check_recent_orders": (jobs.check_recent_orders, ref.standalone(mart_checks.CHECK_RECENT_ORDERS_SQL)),
 })
 
 

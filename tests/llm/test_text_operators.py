@@ -202,6 +202,20 @@ def test_byte_bpe_round_trip(docs, empty):
     assert bpe.encode_texts(empty, path).count() == 0
 
 
+def test_line_marks_match_plain_counts():
+    text = "\n".join([LONG, "", "A-b c", " one Two, two three  four five", words(300, 8), "."]).encode()
+    numbers, digests, enough, marks = fuzzy_lines.marked_lines(text)
+    plain = [line.translate(fuzzy_lines.WORD_BYTES).split() for line in text.split(b"\n")]
+    assert numbers.tolist() == [k for k, line in enumerate(plain) if line] and enough.tolist() == [len(line) > 4 for line in plain if line]
+    assert [d.tobytes() for d in digests] == [xxhash.xxh3_128_digest(b" ".join(line)) for line in plain if line]
+
+    def sums(line: list[bytes]) -> np.ndarray:
+        one = {w: fuzzy_lines.marked_lines(b" ".join([w] * 5))[3][0] for w in set(line)}  # a line of one word has that word's hash
+        return np.packbits(2 * sum(np.unpackbits(h.view(np.uint8)).astype(int) for h in one.values()) > len(one)).view(np.int32)
+
+    assert np.array_equal(marks, [sums(line) for line in plain if len(line) > 4])
+
+
 def test_repeated_lines_leave_one(spark, docs, empty):
     passage = words(60, 6)
     edited = passage.replace(passage.split()[30], "changed", 1)

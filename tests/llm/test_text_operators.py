@@ -204,16 +204,43 @@ def test_byte_bpe_round_trip(docs, empty):
 
 def test_line_marks_match_plain_counts():
     text = "\n".join([LONG, "", "A-b c", " one Two, two three  four five", words(300, 8), "."]).encode()
-    numbers, digests, enough, marks = fuzzy_lines.marked_lines(text)
+    numbers, digests, sizes, hashes = fuzzy_lines.line_words(text)
     plain = [line.translate(fuzzy_lines.WORD_BYTES).split() for line in text.split(b"\n")]
-    assert numbers.tolist() == [k for k, line in enumerate(plain) if line] and enough.tolist() == [len(line) > 4 for line in plain if line]
+    assert numbers.tolist() == [k for k, line in enumerate(plain) if line] and sizes.tolist() == [len(line) for line in plain if line]
     assert [d.tobytes() for d in digests] == [xxhash.xxh3_128_digest(b" ".join(line)) for line in plain if line]
-
-    def sums(line: list[bytes]) -> np.ndarray:
-        one = {w: fuzzy_lines.marked_lines(b" ".join([w] * 5))[3][0] for w in set(line)}  # a line of one word has that word's hash
-        return np.packbits(2 * sum(np.unpackbits(h.view(np.uint8)).astype(int) for h in one.values()) > len(one)).view(np.int32)
-
-    assert np.array_equal(marks, [sums(line) for line in plain if len(line) > 4])
+    one = {w: int(fuzzy_lines.line_words(w)[3][0]) for line in plain for w in line}
+    assert hashes.tolist() == [one[w] for line in plain for w in line] and len(set(one.values())) == len(one)
+    for line, mark in zip(filter(None, plain), fuzzy_lines.word_marks(hashes, sizes), strict=True):
+        counts = Counter(one[w] & 255 for w in line)
+        assert np.unpackbits(mark.view(np.uint8)).tolist() == [counts[k] % 2 for k in range(256)]
+
+
+def edited_lines(rng: random.Random, count: int) -> list[list[str]]:
+    """Pairs of lines of which the second has as many random edits as a similarity of 0.8 allows."""
+    lines = []
+    for _ in range(count):
+        line = [f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(rng.randint(5, 40))]
+        other = list(line)
+        for _ in range(len(line) // 5):
+            at, kind = rng.randrange(len(other)), rng.randrange(3)
+            other[at : at + (kind != 0)] = [] if kind == 1 else [f"w{rng.randrange(5000)}"]
+        lines += [line, other]
+    return lines
+
+
+def test_every_similar_pair_of_lines_is_grouped(spark):
+    lines = [" ".join(line) for line in edited_lines(random.Random(9), 150)]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    for similarity in (0.8, 0.6):
+        keep = {r["doc_id"]: r["keep_doc_id"] for r in fuzzy_lines.line_groups(table, similarity).collect()}
+        enough = [i for i, line in enumerate(lines) if len(line.split()) >= 5]
+        pairs = [(i, j) for i in enough for j in enough if i < j and fuzzy_lines.similar(lines[i].encode(), lines[j].encode(), similarity)]
+        assert len(pairs) > 100 and all(keep[i] == keep[j] for i, j in pairs)
+        roots = list(range(len(lines)))
+        for i, j in pairs + [(i, j) for i in roots for j in range(i) if lines[i] == lines[j]]:
+            a, b = sorted((roots[i], roots[j]))
+            roots = [a if r == b else r for r in roots]
+        assert keep == dict(enumerate(roots))
 
 
 def test_repeated_lines_leave_one(spark, docs, empty):
@@ -222,7 +249,6 @@ def test_repeated_lines_leave_one(spark, docs, empty):
     texts = [f"{passage}\nown words of the first", f"other\n{passage}", f"{edited}\nown words of the last", None, "other"]
     table = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id bigint, text string, key string")
     cleaned = by_id(fuzzy_lines.without_repeated_lines(table))
-    assert [cleaned[i]["text"] for i in (0, 1, 3, 4)] == [texts[0], "other", None, ""]
-    assert cleaned[2]["text"] in ("own words of the last", texts[2])  # an edit is found if a block of its SimHash stays equal
+    assert [cleaned[i]["text"] for i in range(5)] == [texts[0], "other", "", None, ""]
     assert fuzzy_lines.similar(b"a b c d e", b"a b x d e") and not fuzzy_lines.similar(b"a b c d e", b"a x y d e")
     assert fuzzy_lines.line_groups(empty).count() == 0

@@ -11,7 +11,6 @@ from roastery.llm.inputs import documents
 
 K = 5
 INNER = 2
-SKETCH = 64
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -52,20 +51,24 @@ def anchors(text: Column, k: int = K, inner: int = INNER) -> Column:
     return _with(F.transform(words, lambda w: F.xxhash64(w)), choose)
 
 
-def sketch(found: Column, size: int = SKETCH) -> Column:
-    """The ``size`` smallest distinct anchor hashes."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(found, lambda a: a["hash"]))), 1, size)
+def spaced(found: Column) -> Column:
+    """A number for each anchor: its hash together with its distance in words from the anchor before.  It is the same wherever a passage stands."""
 
+    def apart(a: Column, i: Column) -> Column:
+        return F.xxhash64(a["hash"], F.when(i > 0, a["position"] - F.get(found, i - 1)["position"]).otherwise(0))
 
-def likeness(a: Column, b: Column, size: int = SKETCH) -> Column:
-    """Estimated share of common anchors among all anchors of two texts: exact if they have at most ``size``.  Two texts without words are alike."""
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    common = F.size(F.array_intersect(both, F.array_intersect(a, b)))
-    return F.when(F.size(both) == 0, 1.0).otherwise(common / F.size(both))
+    return F.transform(found, apart)
 
 
-def as_text(hashes: Column) -> Column:
-    return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
+def likeness(a: Column, b: Column) -> Column:
+    """Share of common numbers among all distinct ones of two texts (see ``spaced``).  Two texts without words are alike."""
+    every = F.size(F.array_union(a, b))
+    return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / every)
+
+
+def as_text(found: Column) -> Column:
+    """All anchors in the order of the text, each as 8 hexadecimal digits of its position and 16 of its hash."""
+    return F.lower(F.array_join(F.transform(found, lambda a: F.concat(F.lpad(F.hex(a["position"]), 8, "0"), F.lpad(F.hex(a["hash"]), 16, "0"))), ""))
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -89,22 +92,26 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text of ``docs`` (doc_id, text), of the text with its second half replaced, and their likeness.
 
+    A fingerprint holds every anchor with its position, so any changed run of
+    words that is or was an anchor shows, however long the text.
+
     The replacement is the beginning of the next document (see ``with_next``).
     A NULL text counts as empty; a text without words has an empty fingerprint;
     repeated rows are separate documents; other columns are ignored.
     """
     own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    own = own.withColumn("marks", sketch(anchors(F.col("text"))))
     half = F.floor(F.char_length("text") / 2).cast("int")
-    edited = with_next(own, ["text", "marks"]).select(
-        "doc_id", F.char_length("text").cast("bigint").alias("n_chars"), "marks", F.coalesce("next.marks", "marks").alias("next_marks"),
-        F.concat(F.substr("text", F.lit(1), F.char_length("text") - half), F.substr(F.coalesce("next.text", "text"), F.lit(1), half)).alias("edited"),
+    # Anchors are found again for the next text, since they take more space than the texts when rows are moved.
+    edited = with_next(own, ["text"]).select("doc_id", "text", F.coalesce("next.text", "text").alias("next_text")).select(
+        "*", F.concat(F.substr("text", F.lit(1), F.char_length("text") - half), F.substr("next_text", F.lit(1), half)).alias("edited")
     )
-    marked = edited.select("*", sketch(anchors(F.col("edited"))).alias("edited_marks"))
-    return marked.select(
-        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+    marked = edited.select("*", anchors(F.col("text")).alias("marks"), anchors(F.col("edited")).alias("edited_marks"), anchors(F.col("next_text")).alias("next_marks"))
+    placed = marked.select("*", *[spaced(F.col(c)).alias(f"{c}_spaced") for c in ("marks", "edited_marks", "next_marks")])
+    return placed.select(
+        "doc_id", F.char_length("text").cast("bigint").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         as_text(F.col("marks")).alias("fingerprint"), as_text(F.col("edited_marks")).alias("edited_fingerprint"),
-        likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"), likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
+        likeness(F.col("marks_spaced"), F.col("edited_marks_spaced")).alias("near_edited"),
+        likeness(F.col("marks_spaced"), F.col("next_marks_spaced")).alias("near_next"),
     )
 
 

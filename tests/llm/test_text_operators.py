@@ -107,6 +107,18 @@ def test_syncmer_fingerprints(spark, docs, empty):
     assert syncmers.fingerprint_edits(empty).count() == 0
 
 
+def test_syncmers_see_small_changes_of_long_texts(spark):
+    parts = LONG.split(" ")
+    changed = " ".join([*parts[:3000], *words(12, 11).split(" "), *parts[3012:]])
+    passage = " ".join(parts[1000:1100])
+    texts = [LONG, changed, f"{words(5000, 12)} {passage} {words(900, 13)}"]
+    found = by_id(syncmers.fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert found[0]["fingerprint"] != found[1]["fingerprint"] and 0.98 < found[0]["near_next"] < 1.0
+    assert 0.003 < found[1]["near_next"] < 0.02  # the passage of 100 words in texts of 6000
+    places = [int(found[0]["fingerprint"][k : k + 8], 16) for k in range(0, len(found[0]["fingerprint"]), 24)]
+    assert places == sorted(set(places)) and places[-1] > 5900 and len(places) > 2000
+
+
 def test_url_rules_and_templates(spark, empty):
     addresses = ["http://A.net/x", "https://m.example.net/en/1?q", "https://example.net/en", "http://example.com/de/3", "http://b.org/fr/", "http://net", None, "net/", "http://x.com"]
     table = spark.createDataFrame(list(enumerate(addresses)), "page_id int, url string")

@@ -14,6 +14,7 @@ from roastery.llm.inputs import pages
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 LEVELS = 4
 PURITY = 0.8
+DIFFERENCE = 0.2
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -41,50 +42,57 @@ def path_shape(path: Column) -> Column:
 
 
 def path_templates(labelled: DataFrame) -> DataFrame:
-    """(host, shape, template, purity) for every path shape of ``labelled`` (host, shape, label).
-
-    Shapes form a tree for each host.  A branch becomes a wildcard when what
-    follows it, together with its labels, is distributed as among all branches
-    of its parent: its chi-square statistic exceeds the degrees of freedom by two
-    standard deviations at most.  ``purity`` is a template's share of ``block``
-    among its labelled rows, with one row of either kind added.
+    """(host, shape, template, purity) for every path shape of ``labelled`` (host, shape, rule, label).
+
+    Shapes form a tree for each host.  A branch becomes a wildcard when it is
+    like the other branches of its parent taken together: the shares of what
+    follows differ by DIFFERENCE at most in total, and so do the shares of
+    ``block`` among labelled rows.  Rows without a label say nothing about
+    labels.  ``purity`` is the share of ``block`` among the rules that label rows
+    of a template, with one rule of either kind added: a single rule on one
+    branch is no reason to block its neighbours, several that agree are.  Only
+    shares and rules count, so a host's size changes nothing.
     """
-    counts = labelled.groupBy("host", "shape", "label").agg(F.count("*").alias("n"))
-    nodes = counts.select("*", F.posexplode("shape").alias("level", "branch")).select(
-        "host", "shape", "level", "branch", "n", F.slice("shape", F.lit(1), F.col("level")).alias("parent"),
-        F.struct(F.slice("shape", F.col("level") + 2, F.lit(LEVELS + 1)).alias("rest"), F.coalesce("label", F.lit("")).alias("label")).alias("kind"),
-    )
-    parent = ["host", "parent"]
-    observed = nodes.groupBy(*parent, "branch", "kind").agg(F.sum("n").alias("n"))
-    kinds = observed.groupBy(*parent, "kind").agg(F.sum("n").alias("kind_n"))
-    pools = kinds.groupBy(*parent).agg(F.sum("kind_n").alias("pool_n"), (F.count("*") - 1).alias("free"))
-    # Sum of (observed - expected)^2 / expected = sum of observed^2 / expected, less all observed rows.
-    parts = observed.join(kinds, [*parent, "kind"]).groupBy(*parent, "branch").agg(
-        F.sum("n").alias("branch_n"), F.sum(F.col("n") * F.col("n") / F.col("kind_n")).alias("squares")
+    counts = labelled.groupBy("host", "shape").agg(
+        F.count("*").alias("n"), F.count_if(F.col("label") == "block").alias("blocked"), F.count("label").alias("labelled")
     )
-    chi_square = F.col("squares") * F.col("pool_n") / F.col("branch_n") - F.col("branch_n")
-    judged = parts.join(pools, parent).select(
-        *parent, "branch", ((F.col("branch_n") < F.col("pool_n")) & (chi_square <= F.col("free") + 2 * F.sqrt(2 * F.col("free")))).alias("alike")
+    nodes = counts.select("*", F.posexplode("shape").alias("level", "branch")).select(
+        "host", "shape", "level", "branch", "n", "blocked", "labelled", F.slice("shape", F.lit(1), F.col("level")).alias("parent"),
+        F.slice("shape", F.col("level") + 2, F.size("shape")).alias("rest"),
     )
-    named = nodes.select("host", "shape", "level", "branch", "parent").distinct().join(judged, [*parent, "branch"]).groupBy("host", "shape").agg(
+    parent, sums = ["host", "parent"], ("n", "blocked", "labelled")
+    observed = nodes.groupBy(*parent, "branch", "rest").agg(*[F.sum(c).alias(c) for c in sums])
+    kinds = observed.groupBy(*parent, "rest").agg(F.sum("n").alias("kind_n"))
+    branches = observed.groupBy(*parent, "branch").agg(*[F.sum(c).alias(f"branch_{c}") for c in sums])
+    pools = branches.groupBy(*parent).agg(*[F.sum(f"branch_{c}").alias(f"pool_{c}") for c in sums])
+    sizes = branches.join(pools, parent).where("branch_n < pool_n")
+    # Two distributions share the sum of their smaller parts; the rest is their difference.
+    common = F.least(F.col("n") / F.col("branch_n"), (F.col("kind_n") - F.col("n")) / (F.col("pool_n") - F.col("branch_n")))
+    shared = observed.join(kinds, [*parent, "rest"]).join(sizes.select(*parent, "branch", "branch_n", "pool_n"), [*parent, "branch"])
+    shared = shared.groupBy(*parent, "branch").agg(F.sum(common).alias("common"))
+    others = F.col("pool_labelled") - F.col("branch_labelled")
+    labels_differ = F.when(
+        (F.col("branch_labelled") > 0) & (others > 0),
+        F.abs(F.try_divide("branch_blocked", "branch_labelled") - F.try_divide(F.col("pool_blocked") - F.col("branch_blocked"), others)),
+    ).otherwise(0.0)
+    alike = (1 - F.col("common") <= DIFFERENCE + 1e-9) & (labels_differ <= DIFFERENCE + 1e-9)
+    judged = sizes.join(shared, [*parent, "branch"]).select(*parent, "branch", alike.alias("alike"))
+    named = nodes.select("host", "shape", "level", "branch", "parent").join(judged, [*parent, "branch"], "left").groupBy("host", "shape").agg(
         F.sort_array(F.collect_list(F.struct("level", F.when(F.col("alike"), "*").otherwise(F.col("branch")).alias("name")))).alias("names")
     ).select("host", "shape", F.concat(F.lit("/"), F.array_join("names.name", "/")).alias("template"))
-    sums = counts.groupBy("host", "shape").agg(
-        F.coalesce(F.sum(F.when(F.col("label") == "block", F.col("n"))), F.lit(0)).alias("blocked"),
-        F.coalesce(F.sum(F.when(F.col("label").isNotNull(), F.col("n"))), F.lit(0)).alias("labelled"),
-    )
-    shapes = named.join(sums, ["host", "shape"])
-    purity = shapes.groupBy("host", "template").agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("purity"))
-    return shapes.select("host", "shape", "template").join(purity, ["host", "template"])
+    rules = labelled.where("label IS NOT NULL").select("host", "shape", "rule", "label").distinct()
+    rules = named.join(rules, ["host", "shape"]).select("host", "template", "rule", "label").distinct()
+    purity = rules.groupBy("host", "template").agg(((F.count_if(F.col("label") == "block") + 1) / (F.count("*") + 2)).alias("purity"))
+    return named.join(purity, ["host", "template"], "left").select("host", "shape", "template", F.coalesce("purity", F.lit(0.5)).alias("purity"))
 
 
 def judge_urls(table: DataFrame, rules: Sequence[tuple[str, str]] = RULES, threshold: float = PURITY) -> DataFrame:
     """``allow`` or ``block`` for the ``url`` of every row of ``table`` (page_id, url).
 
     A rule decides where one fits: its host is the URL's or a parent domain,
-    and the path starts with the rule's.  Other URLs are blocked when the rules
-    block at least the share ``threshold`` of their path template, and allowed
-    otherwise.  A NULL url or one without a scheme has an empty host and path and
+    and the path starts with the rule's.  Other URLs are blocked when at least the
+    share ``threshold`` of the rules on their path template block (see
+    ``path_templates``), and allowed otherwise.  A NULL url or one without a scheme has an empty host and path and
     is allowed; repeated rows are judged alike; other columns are ignored.
     """
     host, path = url_parts(F.col("url"))

@@ -129,6 +129,23 @@ def test_url_rules_and_templates(spark, empty):
     assert urls.judge_urls(table.limit(0)).count() == 0
 
 
+def test_url_templates_do_not_depend_on_host_size(spark):
+    pages = [f"/{branch}/{k}{end}" for branch, ends in (("de", ["", "", "", ".html"]), ("en", ["", "", ".html"])) for k, end in enumerate(ends)]
+    one = [("one.com", p) for p in pages]  # one blocked branch beside a clean one
+    many = [("many.com", f"/{branch}/{k}{end}") for branch in ("de", "fr", "it", "en") for k, end in enumerate(["", "", ".html"])]
+    many += [("many.com", "/about/us/today")]
+    rules = [("one.com/de/", "block"), *[(f"many.com/{branch}/", "block") for branch in ("de", "fr", "it")]]
+    table = spark.createDataFrame([(i, f"http://{host}{path}") for i, (host, path) in enumerate(one + many)], "page_id int, url string")
+    verdicts = []
+    for times in (1, 1000):
+        repeated = table.crossJoin(spark.range(times)).select("page_id", "url")
+        found = urls.judge_urls(repeated, rules).select("page_id", "host", "path", "template", "purity", "verdict").distinct().collect()
+        verdicts.append({(r["host"], r["path"]): (r["template"], r["purity"], r["verdict"]) for r in found})
+    assert verdicts[0] == verdicts[1]
+    blocked = {key for key, found in verdicts[0].items() if found[2] == "block"}
+    assert blocked == {("one.com", p) for p in pages if p.startswith("/de/")} | {("many.com", p) for _, p in many if p != "/about/us/today"}
+
+
 def test_exact_duplicates_and_colliding_digests(spark, docs, empty, scratch):
     docs.repartition(3).write.parquet(f"{scratch}/docs")
     normal = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t in TEXTS]

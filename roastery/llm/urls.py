@@ -12,7 +12,6 @@ from roastery.llm.inputs import pages
 
 # (host and path, verdict); the longest rule that fits a URL wins.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-LEVELS = 4
 PURITY = 0.8
 DIFFERENCE = 0.2
 
@@ -36,9 +35,8 @@ def _first_rule(rules: Sequence[tuple[str, str]], value: int) -> Column:
 
 
 def path_shape(path: Column) -> Column:
-    """Path segments with numbers replaced by ``*``; what follows the first LEVELS segments is one ``**``."""
-    parts = F.array_remove(F.split(F.regexp_replace(path, r"[0-9]+", "*"), "/"), "")
-    return F.when(F.size(parts) > LEVELS, F.concat(F.slice(parts, 1, LEVELS), F.array(F.lit("**")))).otherwise(parts)
+    """All path segments with numbers replaced by ``*``."""
+    return F.array_remove(F.split(F.regexp_replace(path, r"[0-9]+", "*"), "/"), "")
 
 
 def path_templates(labelled: DataFrame) -> DataFrame:

@@ -146,6 +146,12 @@ def test_url_templates_do_not_depend_on_host_size(spark):
     assert blocked == {("one.com", p) for p in pages if p.startswith("/de/")} | {("many.com", p) for _, p in many if p != "/about/us/today"}
 
 
+def test_url_templates_keep_deep_branches_apart(spark):
+    paths = ["/a/b/c/d/good/x", "/a/b/c/d/bad/y/z"]
+    found = urls.judge_urls(spark.createDataFrame([(i, f"http://x.com{p}") for i, p in enumerate(paths)], "page_id int, url string"))
+    assert {r["page_id"]: r["template"] for r in found.collect()} == dict(enumerate(paths))
+
+
 def test_exact_duplicates_and_colliding_digests(spark, docs, empty, scratch):
     docs.repartition(3).write.parquet(f"{scratch}/docs")
     normal = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t in TEXTS]

@@ -7,9 +7,10 @@ writes and reads again for the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roastery.llm import fuzzy_lines, language, packing, simhash
-from roastery.llm.inputs import documents, scratch_folder
+from roastery.llm.inputs import documents, scratch_folder, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -24,9 +25,16 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    groups = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi")
+    """One row of each group of near copies: that with the smallest doc_id.
+
+    Rows without a doc_id stay only if their group has no other; of rows that
+    repeat a doc_id in one group, one stays.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def token_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roastery.llm import bpe, components, exact_stream, fuzzy_lines, language, lattice, licenses, packing, simhash, syncmers, urls
 
 SCHEMA = "doc_id bigint, text string, lang string, component string, size int"  # the last two clash with names used inside
@@ -82,6 +83,12 @@ def test_simhash_matches_brute_force(spark, docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    rows = [(None, words(50, 21)), (None, words(50, 22)), (5, words(50, 23)), (5, words(50, 23)), (7, words(50, 24)), (None, words(50, 24)), (3, words(50, 23))]
+    kept = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[1], rows[4], rows[6]])
+
+
 def test_tiles_lose_no_link(spark):
     rng = random.Random(3)
     base = [rng.getrandbits(64) for _ in range(300)]

@@ -178,7 +178,9 @@ def dataset_versions(docs: DataFrame, new_text: Column, changes: Column, with_pr
     ranked = global_rank(leaves, ["tree", "doc_id", "digest"], "rank")
     sizes = ranked.groupBy("tree").agg(F.min("rank").alias("first"), F.count("*").alias("size"))
     forest = Forest(block_levels)
-    levels, roots = forest.grow(ranked.join(sizes, "tree").withColumn("place", F.col("rank") - F.col("first")))
+    # Stored, so that a source's blocks are dealt out anew and not kept together as the join leaves them.
+    placed = stored(ranked.join(sizes, "tree").select("doc_id", "tree", (F.col("rank") - F.col("first")).alias("place"), "size", "digest", "changed"), "placed")
+    levels, roots = forest.grow(placed)
 
     named = global_rank(stored(roots, "roots"), ["tree"], "place", total_col="size").withColumnRenamed("tree", "name").withColumn("tree", F.lit(b""))
     top_levels, top = forest.grow(named)

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roastery.operators import scd2
 from roastery.operators.contracts import contract_check
 from roastery.operators.microbatch import DayBatchedFact
-from roastery.plans import analyses, behaviour, build, events, history, intermediate, mart_checks, marts, quality, staging
+from roastery.plans import analyses, behaviour, build, current, events, history, intermediate, mart_checks, marts, quality, staging
 from roastery.plans.orders_incremental import OrderFact
 from roastery.plans.shop import Shop
 from roastery.schemas import conform, model_schema
@@ -452,6 +453,12 @@ def table_diff(spark: SparkSession, root: str) -> DataFrame:
     return history.table_diff(shop.stg_orders, shop.raw("order_status_log"))
 
 
+def reconcile_sources(spark: SparkSession, root: str, day: int = 75) -> DataFrame:
+    """Orders and customers, stored by key and updated in place up to landing day ``day``."""
+    warehouse = Warehouse(spark, f"{warehouse_for(spark).root}/current-{uuid.uuid4().hex}")
+    return current.reconcile_sources(Sources(spark, root), warehouse, day)
+
+
 # -- event day batches ---------------------------------------------------------
 def _event_fact(spark: SparkSession, name: str) -> DayBatchedFact:
     return DayBatchedFact(

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from roastery.operators import scd2
 from roastery.operators.contracts import contract_check
-from roastery.operators.microbatch import DayBatchedFact
+from roastery.operators.microbatch import DayBatchedFact, lookback_window
+from roastery.plans import daily, history, mart_checks, marts, orders_incremental, quality, staging
 from roastery.plans import events as event_plans
-from roastery.plans import history, mart_checks, marts, orders_incremental, quality
 from roastery.plans.shop import Shop
 from roastery.schemas import model_schema, raw_schema
-from roastery.sources.landing import RawTables, apply_changes, latest_per_key
+from roastery.sources.landing import RawTables, latest_per_key
 from roastery.sources.raw import Sources
 from roastery.sources.storage import Warehouse
 
@@ -120,6 +120,12 @@ def _full_order_fact(warehouse: Warehouse, shop: Shop) -> int:
     return _rows(fact.read())
 
 
+def _full_line_fact(warehouse: Warehouse, shop: Shop) -> int:
+    fact = daily.line_fact(warehouse)
+    fact.replace_all(shop.fct_order_items)
+    return _rows(fact.read())
+
+
 def _full_event_fact(warehouse: Warehouse, shop: Shop) -> int:
     rows = marts.fct_events(shop.raw("raw_events"), keep_synced_at=True)
     warehouse.replace_all_partitions("fct_events", rows, "event_date")
@@ -128,7 +134,7 @@ def _full_event_fact(warehouse: Warehouse, shop: Shop) -> int:
 
 def full_build(
     spark: SparkSession, root: str, warehouse: Warehouse, block_on_failures: bool = True,
-    threads: int = THREADS, land: bool = False,
+    threads: int = THREADS, land: bool = False, sources: Sources | None = None,
 ) -> DataFrame:
     """Build staging views, run the checks, publish the marts, log the run.
 
@@ -137,12 +143,14 @@ def full_build(
     (``block_on_failures``), while warnings never block.  Marts are published
     by staged swap; the customer dimension under its column contract.
     With ``land`` the raw tables' landed days are stored in the warehouse too,
-    where daily runs go on from them.
+    where daily runs go on from them.  The raw tables are read through
+    ``sources``, by default from ``root``.
     Snapshots are history and are not rebuilt here.  Independent marts are
     built from ``threads`` threads.  Returns the node results.
     """
     log = RunLog("build")
-    shop = Shop(spark, root)
+    sources = sources or Sources(spark, root)
+    shop = Shop(spark, root, sources)
     for name in ("stg_customers", "stg_orders", "stg_products", "stg_order_items", "stg_payments", "stg_events"):
         log.timed(name, "model", lambda n=name: getattr(shop, n).createOrReplaceTempView(n))
 
@@ -161,7 +169,7 @@ def full_build(
 
     builders: dict[str, Callable[[], int]] = {
         "dim_products": lambda: _rows(warehouse.publish("dim_products", shop.dim_products)),
-        "fct_order_items": lambda: _rows(warehouse.publish("fct_order_items", shop.fct_order_items)),
+        "fct_order_items": lambda: _full_line_fact(warehouse, shop),
         "fct_orders": lambda: _full_order_fact(warehouse, shop),
         "dim_customers": lambda: _rows(warehouse.publish(
             "dim_customers", shop.dim_customers,
@@ -188,8 +196,6 @@ def full_build(
             failed.add(name)
 
     if land:
-        sources = Sources(spark, root)
-
         # One range of days for all tables: a day that brought a table no rows is loaded, too.
         last = max(history.last_landed_day(sources.table(name)) for name in RAW_KEYS)
 
@@ -220,11 +226,8 @@ def full_build(
     return log.publish(warehouse)
 
 
-def land_day(
-    spark: SparkSession, landing_root: str, warehouse: Warehouse, day: int, log: RunLog, threads: int = THREADS
-) -> None:
+def land_day(sources: Sources, warehouse: Warehouse, day: int, log: RunLog, threads: int = THREADS) -> None:
     """Land one day of every raw table into the warehouse's raw area, tables side by side."""
-    sources = Sources(spark, landing_root)
     steps = []
     for name, key in RAW_KEYS.items():
         tables = RawTables(warehouse, key_col=key)
@@ -235,13 +238,13 @@ def land_day(
 # Raw tables whose rows change in place at the source.
 MUTABLE = ("raw_orders", "raw_customers")
 # What each step of the daily run reads.
+ORDER_TABLES = ("raw_orders", "order_status_log", "raw_order_items", "raw_payments", "raw_products")
 RUN_UPSTREAM = {
-    "apply_changes:customers": ("raw_customers", "customer_address_log"),
-    "fct_orders": ("raw_orders", "raw_order_items", "raw_products", "raw_payments"),
+    "fct_orders": ORDER_TABLES,
+    "fct_order_items": ORDER_TABLES,
     "fct_events": ("raw_events",),
     "dim_products": ("raw_products",),
-    "fct_order_items": ("raw_orders", "raw_order_items", "raw_products"),
-    "dim_customers": ("raw_customers", "raw_orders", "raw_payments"),
+    "dim_customers": (*ORDER_TABLES, "raw_customers", "customer_address_log"),
 }
 
 
@@ -275,85 +278,80 @@ def incremental_run(
     first_day: dt.date = event_plans.FIRST_DAY,
     lookback: int = event_plans.LOOKBACK,
     threads: int = THREADS,
+    sources: Sources | None = None,
 ) -> DataFrame:
     """The daily run after landing day ``day``.
 
     1. land the day's rows of every raw table (replacing that day only);
-    2. apply landed address changes to the stored customer table;
-    3. update the order fact incrementally (high-water mark, delete+insert);
+    2. bring the tables kept by key up to the day: new rows, changed orders and
+       customers in place, each order's lines and payments beside it;
+    3. replace the fact rows of the orders that the day touched, by their own
+       change or by late lines, payments or products, and the revenue of their
+       months;
     4. rebuild the current and previous event days of the event fact;
-    5. rebuild the dimensions and the line fact;
-    6. refresh the daily revenue table from the order fact;
-    7. log the run.  Returns the node results.
+    5. rebuild the dimensions, customers from the stored order fact;
+    6. log the run.  Returns the node results.
 
-    Loads run side by side, and so do steps 2-5.  A step whose tables did not
-    load is skipped.  Customers that landed for the first time are added, and an
-    event fact that is not stored yet is built from all landed events.
+    Steps side by side; a step whose tables did not load is skipped.  What a
+    warehouse does not hold yet is built from everything landed.  The raw tables
+    are read through ``sources``, by default from ``landing_root``.
     """
     log = RunLog("run")
-    land_day(spark, landing_root, warehouse, day, log, threads)
-    shop = raw_shop(spark, warehouse, landing_root)
-
-    def customers() -> int:
-        log_rows = shop.raw("customer_address_log").where(F.col("_batch_day") <= day)
-        changes = latest_per_key(
-            log_rows, "customer_id", ["updated_at", "log_id"],
-            ["updated_at", "log_id", "address", "city", "country_code", "_synced_at"],
-        )
-        current = landed = shop.raw("raw_customers")
-        if warehouse.exists("customers"):
-            stored = warehouse.read("customers")
-            current = stored.unionByName(landed.join(stored.select("id"), "id", "left_anti"))
-        updated = apply_changes(current, changes, "id", "customer_id",
-                                ["address", "city", "country_code"], ["updated_at", "_synced_at"])
-        return _rows(warehouse.publish("customers", updated))
+    land_day(sources or Sources(spark, landing_root), warehouse, day, log, threads)
+    missing = {r[0].removeprefix("load:") for r in log.rows if r[2] == "error"}
+    tables = daily.DailyTables(spark, landing_root, warehouse)
 
-    fact = orders_incremental.OrderFact(warehouse)
+    def take_in(name: str, fn: Callable[[], int | None]) -> None:
+        if name in missing or not log.timed(f"apply_changes:{name}", "load", fn):
+            missing.add(name)
 
-    def orders() -> int:
-        return fact.update(
-            shop.stg_orders, shop.stg_order_items, shop.stg_products, shop.stg_payments,
-            shop.payment_methods,
-        )
+    run_parallel([lambda n=n, f=f: take_in(n, f) for n, f in tables.steps(day).items()], threads)
+    failed: set[str] = set()
+
+    def step(node: str, fn: Callable[[], int | None]) -> None:
+        if lost := sorted(missing & set(RUN_UPSTREAM[node])):
+            log.record(node, "model", "skipped", None, None, "not loaded: " + ", ".join(lost))
+            failed.add(node)
+        elif not log.timed(node, "model", fn):
+            failed.add(node)
 
     def event_days() -> int | None:
+        landed = daily.LandedEvents(warehouse)
+        landed.note(day)
         if not warehouse.has_partitions("fct_events"):
-            return _full_event_fact(warehouse, shop)
+            return _full_event_fact(warehouse, Shop(spark, landing_root, LandedSources(spark, landing_root, warehouse)))
         fact = DayBatchedFact(
             warehouse, "fct_events",
             lambda rows: event_plans.event_batches(rows, keep_synced_at=True),
             "event_ts", "event_date", "event_id",
         )
-        fact.run(shop.raw("raw_events"), first_day + dt.timedelta(days=day - 1), lookback)
+        today = first_day + dt.timedelta(days=day - 1)
+        fact.run(landed.window(*lookback_window(today, lookback)), today, lookback)
         return None
 
-    def daily_revenue() -> int:
-        return _rows(warehouse.publish("agg_daily_revenue", marts.agg_daily_revenue(fact.read())))
-
-    outcome: dict[str, bool] = {}
-
-    missing = {r[0].removeprefix("load:") for r in log.rows if r[1] == "load" and r[2] == "error"}
-
-    def step(node: str, fn: Callable[[], int | None]) -> None:
-        if lost := sorted(missing & set(RUN_UPSTREAM[node])):
-            log.record(node, "model", "skipped", None, None, "not loaded: " + ", ".join(lost))
-            return
-        outcome[node] = log.timed(node, "model", fn)
-
-    run_parallel([
-        lambda: step("apply_changes:customers", customers),
-        lambda: step("fct_orders", orders),
+    steps = [
         lambda: step("fct_events", event_days),
-        lambda: step("dim_products", lambda: _rows(warehouse.publish("dim_products", shop.dim_products))),
-        lambda: step("fct_order_items", lambda: _rows(warehouse.publish("fct_order_items", shop.fct_order_items))),
-        lambda: step("dim_customers", lambda: _rows(warehouse.publish(
-            "dim_customers", shop.dim_customers, check=contract_check(model_schema("dim_customers"), ["customer_id"]),
-        ))),
-    ], threads)
-    if outcome.get("fct_orders") and fact.exists():
-        log.timed("agg_daily_revenue", "model", daily_revenue)
+        lambda: step("dim_products", lambda: _rows(warehouse.publish("dim_products", marts.dim_products(staging.stg_products(tables.table("raw_products")))))),
+    ]
+    if not missing & set(ORDER_TABLES):
+        touched, folder = warehouse.stage("fct_orders", tables.touched_orders(day))
+        orders = daily.OrderMarts(tables, warehouse, touched, Shop(spark, landing_root).payment_methods)
+        steps += [lambda: step("fct_orders", orders.update_orders), lambda: step("fct_order_items", orders.update_lines)]
+        run_parallel(steps, threads)
+    else:
+        run_parallel([*steps, lambda: step("fct_orders", lambda: None), lambda: step("fct_order_items", lambda: None)], threads)
+
+    if "fct_orders" in failed:
+        for node in ("agg_daily_revenue", "dim_customers"):
+            log.record(node, "model", "skipped", None, None, "upstream fct_orders not updated")
     else:
-        log.record("agg_daily_revenue", "model", "skipped", None, None, "upstream fct_orders not updated")
+        run_parallel([
+            lambda: log.timed("agg_daily_revenue", "model", orders.update_revenue),
+            lambda: step("dim_customers", lambda: _rows(warehouse.publish(
+                "dim_customers", daily.dim_customers(tables, orders.fact.read()), check=contract_check(model_schema("dim_customers"), ["customer_id"]),
+            ))),
+        ], threads)
+        warehouse.fs.remove_tree(folder)
     return log.publish(warehouse)
 
 

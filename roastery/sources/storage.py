@@ -270,7 +270,7 @@ class Warehouse:
                 empty_batch.write.mode("overwrite").parquet(f"{path}/{folder}")
 
     def delete_insert_partitions(
-        self, name: str, fresh: DataFrame, key: str, partition_col: str
+        self, name: str, fresh: DataFrame, key: str, partition_col: str, moves: bool = True
     ) -> list:
         """Replace the rows of ``fresh``'s keys, rewriting only touched partitions.
 
@@ -280,13 +280,15 @@ class Warehouse:
         (stored rows minus the fresh keys, plus the fresh rows) into a staging
         folder first, so the rewrite never reads the files it replaces; a
         partition left empty is cleared.  Returns the touched partition values.
+        Where rows never move to another partition (``moves`` false), only the
+        fresh rows' own are touched, and no other is looked at.
 
         ``fresh`` is read three times (keys, touched partitions, rebuild); when
         it is an expensive plan, pass a copy written with ``stage`` instead.
         """
         keys = fresh.select(key).distinct()
         touched_rows = fresh.select(partition_col)
-        if self.has_partitions(name):
+        if moves and self.has_partitions(name):
             stored = self.read_partitioned(name)
             touched_rows = touched_rows.unionByName(
                 stored.select(key, partition_col).join(keys, key, "left_semi").select(partition_col)

@@ -8,47 +8,49 @@ from pyspark.sql import functions as F
 from roastery.plans import build
 from roastery.plans.orders_incremental import OrderFact
 from roastery.plans.shop import Shop
+from roastery.sources.landing import latest_per_key
 from roastery.sources.raw import Sources
 from roastery.sources.seeds import read_seed_csv
 from roastery.sources.storage import Warehouse
-from tests.compare import rows_of_spark
+from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
 
 
 def _source_as_of(spark, folder: str, day: int) -> str:
-    """The shop's tables as they stood after landing day ``day``; orders that changed later are still ``placed``."""
+    """The shop's tables as they stood after landing day ``day``; an order's status is the newest of its log by then."""
     sources = Sources(spark, data_dir("sf0.001"))
     for name in build.RAW_KEYS:
         rows = sources.table(name)
         if name == "raw_orders":
-            placed = F.least(F.datediff("ordered_at", F.lit("2029-10-01")) + 1, F.col("_batch_day")).cast("int")
-            early = (F.col("_batch_day") > day) & (placed <= day)
-            rows = rows.select(
-                "id", "customer_id", F.when(early, "placed").otherwise(F.col("status")).alias("status"), "ordered_at",
-                F.when(early, F.col("ordered_at")).otherwise(F.col("updated_at")).alias("updated_at"),
-                F.when(early, F.col("ordered_at").cast("timestamp")).otherwise(F.col("_synced_at")).alias("_synced_at"),
-                F.when(early, placed).otherwise(F.col("_batch_day")).alias("_batch_day"),
-            )
+            log = sources.table("order_status_log").where(F.col("_batch_day") <= day)
+            state = latest_per_key(log, "order_id", ["updated_at", "log_id"], ["updated_at", "log_id", "status", "_synced_at", "_batch_day"])
+            rows = rows.select("id", "customer_id", "ordered_at").join(state.withColumnRenamed("order_id", "id"), "id").select(*rows.columns)
         rows.where(F.col("_batch_day") <= day).write.parquet(f"{folder}/{name}.parquet")
     for name in ("country_codes", "payment_methods"):
         spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     return folder
 
 
-def test_build_then_daily_runs_keep_one_row_per_key(spark, scratch):
+def test_build_then_daily_runs_equal_a_new_build(spark, scratch):
     warehouse = Warehouse(spark, f"{scratch}/warehouse")
     roots = {day: _source_as_of(spark, f"{scratch}/{day}", day) for day in (50, 51, 52)}
+    # A line and a payment that land on day 51, for an order last updated weeks before; made up for the test.
+    old = spark.read.parquet(f"{roots[50]}/raw_orders.parquet").where("_batch_day < 20 AND status = 'completed'").orderBy("id").first()["id"]
+    for name, values in (("raw_order_items", {"id": -1, "order_id": old, "quantity": 7}), ("raw_payments", {"id": -1, "order_id": old, "amount_cents": 12345})):
+        row = Sources(spark, roots[50]).table(name).where("_batch_day = 50").limit(1)
+        late = row.select(*[F.lit({**values, "_batch_day": 51}[c]).cast(row.schema[c].dataType).alias(c) if c in {**values, "_batch_day": 51} else c for c in row.columns])
+        for day in (51, 52):
+            late.write.mode("append").parquet(f"{roots[day]}/{name}.parquet")
     built = build.full_build(spark, roots[50], warehouse, block_on_failures=False, land=True).collect()
     assert not [r for r in built if r["status"] in ("error", "skipped")]
     for day in (51, 52):
         run = build.incremental_run(spark, roots[day], warehouse, day).collect()
         assert {r["status"] for r in run} == {"success"}, [(r["node_id"], r["message"]) for r in run if r["status"] != "success"]
-    today = Shop(spark, roots[52])
-    orders = OrderFact(warehouse).read()
-    assert rows_of_spark(orders.select("order_id", "status")) == rows_of_spark(today.fct_orders.select("order_id", "status"))
-    customers = warehouse.read("customers").select("id")
-    assert rows_of_spark(customers) == rows_of_spark(today.raw("raw_customers").select("id"))
-    assert rows_of_spark(warehouse.read("dim_customers")) == rows_of_spark(today.dim_customers)
+        today = Shop(spark, roots[day])
+        assert_same_rows(rows_of_spark(OrderFact(warehouse).read()), rows_of_spark(today.fct_orders))
+        for mart in ("fct_order_items", "dim_products", "dim_customers", "agg_daily_revenue"):
+            new = getattr(today, mart)
+            assert_same_rows(rows_of_spark(warehouse.read(mart).select(*new.columns)), rows_of_spark(new))
 
 
 def test_snapshot_run_takes_in_what_landed_after_day_90(spark, scratch):

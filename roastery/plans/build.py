@@ -226,6 +226,11 @@ def full_build(
     return log.publish(warehouse)
 
 
+def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The published marts, by name."""
+    return {name: warehouse.read_partitioned(name) for name in MART_UPSTREAM if warehouse.has_partitions(name)}
+
+
 def land_day(sources: Sources, warehouse: Warehouse, day: int, log: RunLog, threads: int = THREADS) -> None:
     """Land one day of every raw table into the warehouse's raw area, tables side by side."""
     steps = []

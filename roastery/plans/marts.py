@@ -82,19 +82,19 @@ def ltv_quartile(customers: DataFrame, lifetime_value: DataFrame) -> DataFrame:
     return _with_ltv_quartile(base).select("customer_id", "lifetime_value", "ltv_quartile")
 
 
-def dim_customers(
+def customer_profiles(
     customers: DataFrame,
     countries: DataFrame,
     orders_per_customer: DataFrame,
     lifetime_value: DataFrame,
 ) -> DataFrame:
-    """Every customer with geography, order history, lifetime value and quartile.
+    """Every customer with geography, order history and lifetime value.
 
     Unknown, lower-case-only or NULL country codes give NULL geography; a
     customer without orders has NULL order times and 0 orders and value.
     """
     geo = countries.select("country_code", "country_name", "region")
-    base = (
+    return (
         customers.join(geo, "country_code", "left")
         .join(orders_per_customer, "customer_id", "left")
         .join(lifetime_value, "customer_id", "left")
@@ -114,7 +114,16 @@ def dim_customers(
             F.coalesce(F.col("lifetime_value"), F.lit(0)).cast(MONEY).alias("lifetime_value"),
         )
     )
-    return _with_ltv_quartile(base)
+
+
+def dim_customers(
+    customers: DataFrame,
+    countries: DataFrame,
+    orders_per_customer: DataFrame,
+    lifetime_value: DataFrame,
+) -> DataFrame:
+    """Customer profiles with the spending quartile."""
+    return _with_ltv_quartile(customer_profiles(customers, countries, orders_per_customer, lifetime_value))
 
 
 def dim_products(products: DataFrame) -> DataFrame:

@@ -85,6 +85,15 @@ class Shop:
     def ltv_quartile(self) -> DataFrame:
         return marts.ltv_quartile(self.stg_customers, self.customer_lifetime_value)
 
+    @cached_property
+    def customer_profiles(self) -> DataFrame:
+        return marts.customer_profiles(
+            self.stg_customers,
+            self.raw("country_codes"),
+            self.customer_orders,
+            self.customer_lifetime_value,
+        )
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         return marts.dim_customers(

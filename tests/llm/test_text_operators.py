@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -244,7 +245,7 @@ def test_byte_bpe_round_trip(docs, empty):
     assert bpe.encode_texts(empty, path).count() == 0
 
 
-def test_line_marks_match_plain_counts():
+def test_line_hashes_match_plain_computations():
     text = "\n".join([LONG, "", "A-b c", " one Two, two three  four five", words(300, 8), "."]).encode()
     numbers, digests, sizes, hashes = fuzzy_lines.line_words(text)
     plain = [line.translate(fuzzy_lines.WORD_BYTES).split() for line in text.split(b"\n")]
@@ -252,37 +253,55 @@ def test_line_marks_match_plain_counts():
     assert [d.tobytes() for d in digests] == [xxhash.xxh3_128_digest(b" ".join(line)) for line in plain if line]
     one = {w: int(fuzzy_lines.line_words(w)[3][0]) for line in plain for w in line}
     assert hashes.tolist() == [one[w] for line in plain for w in line] and len(set(one.values())) == len(one)
-    for line, mark in zip(filter(None, plain), fuzzy_lines.word_marks(hashes, sizes), strict=True):
-        counts = Counter(one[w] & 255 for w in line)
-        assert np.unpackbits(mark.view(np.uint8)).tolist() == [counts[k] % 2 for k in range(256)]
+    marks = fuzzy_lines.simhashes(hashes, sizes.cumsum() - sizes, sizes)
+    for line, mark in zip(filter(None, plain), marks.tolist(), strict=True):
+        assert mark == sum(1 << b for b in range(64) if 2 * sum(one[w] >> b & 1 for w in line) > len(line))
 
 
 def edited_lines(rng: random.Random, count: int) -> list[list[str]]:
-    """Pairs of lines of which the second has as many random edits as a similarity of 0.8 allows."""
+    """Pairs of lines, the second with random edits up to a similarity of 0.8."""
     lines = []
     for _ in range(count):
         line = [f"w{int(rng.paretovariate(0.5)) % 5000}" for _ in range(rng.randint(5, 40))]
         other = list(line)
-        for _ in range(len(line) // 5):
+        for _ in range(rng.randint(1, len(line) // 5)):
             at, kind = rng.randrange(len(other)), rng.randrange(3)
             other[at : at + (kind != 0)] = [] if kind == 1 else [f"w{rng.randrange(5000)}"]
         lines += [line, other]
     return lines
 
 
-def test_every_similar_pair_of_lines_is_grouped(spark):
-    lines = [" ".join(line) for line in edited_lines(random.Random(9), 150)]
+def test_similar_lines_are_grouped_in_every_band_and_no_others(spark):
+    lines = [" ".join(line) for line in edited_lines(random.Random(9), 1500)]
     table = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
-    for similarity in (0.8, 0.6):
-        keep = {r["doc_id"]: r["keep_doc_id"] for r in fuzzy_lines.line_groups(table, similarity).collect()}
-        enough = [i for i, line in enumerate(lines) if len(line.split()) >= 5]
-        pairs = [(i, j) for i in enough for j in enough if i < j and fuzzy_lines.similar(lines[i].encode(), lines[j].encode(), similarity)]
-        assert len(pairs) > 100 and all(keep[i] == keep[j] for i, j in pairs)
-        roots = list(range(len(lines)))
-        for i, j in pairs + [(i, j) for i in roots for j in range(i) if lines[i] == lines[j]]:
-            a, b = sorted((roots[i], roots[j]))
-            roots = [a if r == b else r for r in roots]
-        assert keep == dict(enumerate(roots))
+    keep = {r["doc_id"]: r["keep_doc_id"] for r in fuzzy_lines.line_groups(table).collect()}
+    bands: dict[float, list[bool]] = {}
+    for i in range(0, len(lines), 2):
+        a, b = lines[i].encode(), lines[i + 1].encode()
+        if a != b and min(len(a.split()), len(b.split())) >= 5:
+            band = next((s for s in (0.95, 0.9, 0.85, 0.8) if fuzzy_lines.similar(a, b, s)), None)
+            bands.setdefault(band, []).append(keep[i] == keep[i + 1])
+    recall = {band: sum(found) / len(found) for band, found in bands.items() if band}
+    assert len(recall) == 4 and min(recall.values()) >= 0.9, recall
+    # Every group hangs together by similar or equal lines.
+    groups: dict[int, list[bytes]] = {}
+    for i, line in enumerate(lines):
+        groups.setdefault(keep[i], []).append(line.encode())
+    for members in groups.values():
+        reached, left = members[:1], members[1:]
+        while near := [m for m in left if any(m == r or fuzzy_lines.similar(m, r) for r in reached)]:
+            reached, left = reached + near, [m for m in left if m not in near]
+        assert not left
+
+
+def test_lines_of_rows_that_share_an_id_or_have_none(spark):
+    shared, own = "a line that several documents hold", "this line stands in one row only"
+    rows = [(1, f"{shared}\nx", "k"), (1, f"{own}\n{shared}", "k"), (None, f"{shared}\nanother line of a row without id", "k"), (None, None, "k"), (2, own, "k")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, row string").withColumn("dropped", F.lit(1)).withColumn("_id", F.lit(2))
+    cleaned = fuzzy_lines.without_repeated_lines(table)
+    assert cleaned.columns == table.columns
+    left = Counter(line for r in cleaned.collect() for line in (r["text"] or "").split("\n") if line)
+    assert left == {shared: 1, own: 1, "x": 1, "another line of a row without id": 1}
 
 
 def test_repeated_lines_leave_one(spark, docs, empty):

@@ -7,6 +7,7 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +32,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+class GrowingArray:
+    """Values that are added at the end; ``data`` has room to spare, so adding does not copy what is there."""
+
+    def __init__(self, kind: type):
+        self.data, self.size = np.zeros(1024, kind), 0
+
+    def extend(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.data):
+            self.data = np.concatenate([self.data[: self.size], np.zeros(max(end, 2 * self.size) - self.size, self.data.dtype)])
+        self.data[self.size : end], self.size = values, end
+
+
 class WordTokens:
     """Token ids of white-space separated words, each word encoded once.
 
@@ -45,8 +59,7 @@ class WordTokens:
 
     def clear(self) -> None:
         self.index: dict[bytes, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts, self.counts, self.stops = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+        self.ids, self.starts, self.counts, self.stops = GrowingArray(np.uint32), GrowingArray(np.int64), GrowingArray(np.int64), GrowingArray(bool)
 
     def learn(self, texts: list[list[bytes]]) -> None:
         if len(self.index) > CACHED_WORDS:
@@ -57,19 +70,19 @@ class WordTokens:
         found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.ids) + counts.cumsum() - counts])
-        self.counts = np.concatenate([self.counts, counts])
-        self.stops = np.concatenate([self.stops, np.fromiter((w[-1] in SENTENCE_ENDS for w in new), bool, len(new))])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, counts.sum())])
+        self.starts.extend(self.ids.size + counts.cumsum() - counts)
+        self.counts.extend(counts)
+        self.stops.extend(np.fromiter((w[-1] in SENTENCE_ENDS for w in new), bool, len(new)))
+        self.ids.extend(np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()))
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a text, and the positions after its sentences."""
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        counts = self.counts[at]
+        counts = self.counts.data[at]
         ends = counts.cumsum()
         total = int(ends[-1]) if len(ends) else 0
-        places = np.repeat(self.starts[at] - ends + counts, counts) + np.arange(total)
-        return self.ids[places], ends[self.stops[at]]
+        places = np.repeat(self.starts.data[at] - ends + counts, counts) + np.arange(total)
+        return self.ids.data[places], ends[self.stops.data[at]]
 
 
 @lru_cache(maxsize=1)
@@ -167,7 +180,8 @@ def pack_documents(
     end after a document or sentence, where padding plus ``cut_cost`` for each
     broken document is least; only a sentence longer than ``width`` is cut
     inside.  A NULL or empty text is one end token; repeated rows are packed
-    repeatedly; rows without an id come first; other columns are ignored.
+    repeatedly, those of one doc_id in the order of their texts; rows without an
+    id come first; other columns are ignored.
 
     Every partition holds a range of ids and is packed as a stream, in blocks,
     so memory does not grow with the partition.
@@ -203,7 +217,7 @@ def pack_documents(
             yield rows(pieces)
 
     ordered = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("body")).repartitionByRange("doc_id")
-    return ordered.sortWithinPartitions("doc_id").mapInArrow(run, PIECE + ", ids array<int>" * with_ids)
+    return ordered.sortWithinPartitions("doc_id", "body").mapInArrow(run, PIECE + ", ids array<int>" * with_ids)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -256,6 +256,9 @@ def test_line_hashes_match_plain_computations():
     marks = fuzzy_lines.simhashes(hashes, sizes.cumsum() - sizes, sizes)
     for line, mark in zip(filter(None, plain), marks.tolist(), strict=True):
         assert mark == sum(1 << b for b in range(64) if 2 * sum(one[w] >> b & 1 for w in line) > len(line))
+    for line, odd in zip(filter(None, plain), fuzzy_lines.word_parities(hashes, sizes), strict=True):
+        counts = Counter(one[w] & 127 for w in line)
+        assert np.unpackbits(odd.view(np.uint8)).tolist() == [counts[k] % 2 for k in range(128)]
 
 
 def edited_lines(rng: random.Random, count: int) -> list[list[str]]:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.session import checkpoint_dir
+from roastery.sources.storage import Warehouse
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -44,3 +47,20 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``stored`` whose tables are removed at the end of the block; nothing read from them may outlive it."""
+    root = scratch_folder(spark, "passing")
+    count = iter(range(1 << 30))
+
+    def store(df: DataFrame, purpose: str) -> DataFrame:
+        folder = f"{root}/{next(count)}-{purpose}"
+        df.write.parquet(folder)
+        return spark.read.schema(df.schema).parquet(folder)
+
+    try:
+        yield store
+    finally:
+        Warehouse(spark, root).fs.remove_tree(root)

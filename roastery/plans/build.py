@@ -360,30 +360,39 @@ def incremental_run(
     return log.publish(warehouse)
 
 
-def capture_customers(spark: SparkSession, root: str, warehouse: Warehouse, day: int | None = None) -> DataFrame:
-    """One more snapshot run of the stored address history; without one, the runs up to ``day`` are replayed to start it."""
-    rows = Sources(spark, root).table("customer_address_log")
+def capture_customers(
+    spark: SparkSession, root: str, warehouse: Warehouse, day: int | None = None, first_run_at: dt.datetime = history.FIRST_RUN_AT,
+    hard_deletes: str = "ignore", sources: Sources | None = None,
+) -> DataFrame:
+    """One more snapshot run of the stored address history; without one, the runs up to ``day`` are replayed to start it.
+
+    ``hard_deletes`` says what happens to customers that left the source (see ``scd2.HARD_DELETE_MODES``).
+    """
+    rows = (sources or Sources(spark, root)).table("customer_address_log")
     last = history.last_landed_day(rows) if day is None else day
     if warehouse.exists("snap_customers"):
         state = history.latest_states(rows, "customer_id", history.CUSTOMER_COLS, last)
-        new = scd2.snapshot_timestamp(warehouse.read("snap_customers"), state, "customer_id", list(history.CUSTOMER_COLS))
+        new = scd2.snapshot_timestamp(
+            warehouse.read("snap_customers"), state, "customer_id", list(history.CUSTOMER_COLS),
+            run_at=first_run_at + dt.timedelta(days=last), hard_deletes=hard_deletes,
+        )
     else:
         new = history.snap_customers(rows, last_run=last)
     return warehouse.publish("snap_customers", new)
 
 
 def capture_order_statuses(
-    spark: SparkSession, root: str, warehouse: Warehouse, day: int | None = None,
-    first_run_at: dt.datetime = history.FIRST_RUN_AT,
+    spark: SparkSession, root: str, warehouse: Warehouse, day: int | None = None, first_run_at: dt.datetime = history.FIRST_RUN_AT,
+    hard_deletes: str = "ignore", sources: Sources | None = None,
 ) -> DataFrame:
-    """One more snapshot run of the stored status history; without one, the runs up to ``day`` are replayed to start it."""
-    rows = Sources(spark, root).table("order_status_log")
+    """The same for the stored status history."""
+    rows = (sources or Sources(spark, root)).table("order_status_log")
     last = history.last_landed_day(rows) if day is None else day
     if warehouse.exists("snap_order_status"):
         state = history.latest_states(rows, "order_id", history.ORDER_STATUS_COLS, last)
         new = scd2.snapshot_check(
             warehouse.read("snap_order_status"), state, "order_id", list(history.ORDER_STATUS_COLS),
-            ["status"], first_run_at + dt.timedelta(days=last),
+            ["status"], first_run_at + dt.timedelta(days=last), hard_deletes,
         )
     else:
         new = history.snap_order_status(rows, first_run_at, last_run=last)

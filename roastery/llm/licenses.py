@@ -20,12 +20,15 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Notices by label.  [[...]] may be left out; {n} stands for up to n words of any kind.
+# Notices by label.  [[...]] may be left out; {n} stands for up to n words of any kind; || parts alternative notices.
+# The words that name a license are never optional.
 TEMPLATES = {
     "gpl-3.0": "licensed under the [[terms of the]] GNU General Public License [[as published by the Free Software Foundation]] [[either]] version 3 [[of the license]]",
     "apache-2.0": "licensed under the Apache License version 2 0",
-    "cc-by-4.0": "licensed under [[a]] [[the]] [[CC BY]] [[Creative Commons Attribution]] 4 0 [[International]] [[License]]",
-    "cc-by-nc-4.0": "licensed under [[a]] [[the]] [[CC BY NC]] [[Creative Commons Attribution NonCommercial]] 4 0 [[International]] [[License]]",
+    "cc-by-4.0": """licensed under [[a]] [[the]] CC BY 4 0 [[International]] [[License]]
+        || licensed under [[a]] [[the]] Creative Commons Attribution 4 0 [[International]] [[License]]""",
+    "cc-by-nc-4.0": """licensed under [[a]] [[the]] CC BY NC 4 0 [[International]] [[License]]
+        || licensed under [[a]] [[the]] Creative Commons Attribution NonCommercial 4 0 [[International]] [[License]]""",
     "mit": "released under the [[terms of the]] MIT License",
     "mit-text": """permission is hereby granted free of charge to any person obtaining a copy of this software
         and associated documentation files the software to deal in the software without restriction including
@@ -124,20 +127,21 @@ def compile_template(markup: str) -> Automaton:
     return Automaton(tuple(wanted), tuple(tuple(skips.get(k, ())) for k in range(len(wanted) + 1)), b" ".join(max(runs, key=len)))
 
 
-def scan_text(text: bytes, automata: dict[str, Automaton], phrases: dict[bytes, str]) -> tuple:
+def scan_text(text: bytes, automata: list[tuple[str, Automaton]], phrases: dict[bytes, str]) -> tuple:
     """Word count, phrase places (count, first, last), labels by phrase, all labels, and the share of words in a notice."""
     words = words_of(text)
     line = b" " + b" ".join(words) + b" "
     places, base, covered = [], set(), []
     for phrase, label in phrases.items():
-        at = line.find(b" " + phrase + b" ")
+        at, counted, start = line.find(b" " + phrase + b" "), 0, 0
         while at >= 0:
-            places.append(start := line.count(b" ", 0, at))
+            start, counted = start + line.count(b" ", counted, at), at
+            places.append(start)
             covered.append((start, start + phrase.count(b" ") + 1))
             base.add(label)
             at = line.find(b" " + phrase + b" ", at + 1)
     labels = set(base)
-    for label, automaton in automata.items():
+    for label, automaton in automata:
         if b" " + automaton.anchor + b" " in line and (spans := automaton.spans(words)):
             labels.add(label)
             covered += spans
@@ -163,7 +167,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrase
     stand in a match.  A NULL or empty text has no words, no places and score 0;
     repeated rows are scanned alike; other columns are ignored.
     """
-    automata = {label: compile_template(markup) for label, markup in templates.items()}
+    automata = [(label, compile_template(markup)) for label, notices in templates.items() for markup in notices.split("||")]
     named = {phrase.encode(): label for phrase, label in phrases.items()}
     fields = [f.split(" ")[0] for f in RESULT.split(", ")]
     types = [pa.int64()] * 5 + [pa.string()] * 2 + [pa.float64()]

@@ -14,6 +14,7 @@ from roastery.llm.inputs import pages
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 PURITY = 0.8
 DIFFERENCE = 0.2
+HOST_SHARE = 0.1  # weight of the whole host in the purity of each of its templates
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -43,20 +44,23 @@ def path_templates(labelled: DataFrame) -> DataFrame:
     """(host, shape, template, purity) for every path shape of ``labelled`` (host, shape, rule, label).
 
     Shapes form a tree for each host.  A branch becomes a wildcard when it is
-    like the other branches of its parent taken together: the shares of what
-    follows differ by DIFFERENCE at most in total, and so do the shares of
-    ``block`` among labelled rows.  Rows without a label say nothing about
-    labels.  ``purity`` is the share of ``block`` among the rules that label rows
-    of a template, with one rule of either kind added: a single rule on one
-    branch is no reason to block its neighbours, several that agree are.  Only
-    shares and rules count, so a host's size changes nothing.
+    like all branches of its parent taken together: the shares of what follows
+    differ by DIFFERENCE at most in total, and so do the shares of ``block``
+    among labelled rows.
+
+    ``purity`` is the share of a template's rows that rules block, rows without
+    a label included, smoothed towards the same share of the host.  So a few
+    unlabelled pages that look like a blocked section are blocked with it, while
+    one blocked branch among many clean ones is no reason to block those.  Only
+    shares count, so a host's size changes nothing.
     """
     counts = labelled.groupBy("host", "shape").agg(
         F.count("*").alias("n"), F.count_if(F.col("label") == "block").alias("blocked"), F.count("label").alias("labelled")
     )
+    # What lies before and behind a segment is told apart by hashes, so a path of many segments does not repeat itself in each.
     nodes = counts.select("*", F.posexplode("shape").alias("level", "branch")).select(
-        "host", "shape", "level", "branch", "n", "blocked", "labelled", F.slice("shape", F.lit(1), F.col("level")).alias("parent"),
-        F.slice("shape", F.col("level") + 2, F.size("shape")).alias("rest"),
+        "host", "shape", "level", "branch", "n", "blocked", "labelled", F.xxhash64(F.slice("shape", F.lit(1), F.col("level"))).alias("parent"),
+        F.xxhash64(F.slice("shape", F.col("level") + 2, F.size("shape"))).alias("rest"),
     )
     parent, sums = ["host", "parent"], ("n", "blocked", "labelled")
     observed = nodes.groupBy(*parent, "branch", "rest").agg(*[F.sum(c).alias(c) for c in sums])
@@ -65,33 +69,33 @@ def path_templates(labelled: DataFrame) -> DataFrame:
     pools = branches.groupBy(*parent).agg(*[F.sum(f"branch_{c}").alias(f"pool_{c}") for c in sums])
     sizes = branches.join(pools, parent).where("branch_n < pool_n")
     # Two distributions share the sum of their smaller parts; the rest is their difference.
-    common = F.least(F.col("n") / F.col("branch_n"), (F.col("kind_n") - F.col("n")) / (F.col("pool_n") - F.col("branch_n")))
+    common = F.least(F.col("n") / F.col("branch_n"), F.col("kind_n") / F.col("pool_n"))
     shared = observed.join(kinds, [*parent, "rest"]).join(sizes.select(*parent, "branch", "branch_n", "pool_n"), [*parent, "branch"])
     shared = shared.groupBy(*parent, "branch").agg(F.sum(common).alias("common"))
-    others = F.col("pool_labelled") - F.col("branch_labelled")
-    labels_differ = F.when(
-        (F.col("branch_labelled") > 0) & (others > 0),
-        F.abs(F.try_divide("branch_blocked", "branch_labelled") - F.try_divide(F.col("pool_blocked") - F.col("branch_blocked"), others)),
-    ).otherwise(0.0)
+    blocked_shares = [F.try_divide(f"{c}_blocked", f"{c}_labelled") for c in ("branch", "pool")]
+    labels_differ = F.coalesce(F.abs(blocked_shares[0] - blocked_shares[1]), F.lit(0.0))
     alike = (1 - F.col("common") <= DIFFERENCE + 1e-9) & (labels_differ <= DIFFERENCE + 1e-9)
     judged = sizes.join(shared, [*parent, "branch"]).select(*parent, "branch", alike.alias("alike"))
     named = nodes.select("host", "shape", "level", "branch", "parent").join(judged, [*parent, "branch"], "left").groupBy("host", "shape").agg(
         F.sort_array(F.collect_list(F.struct("level", F.when(F.col("alike"), "*").otherwise(F.col("branch")).alias("name")))).alias("names")
     ).select("host", "shape", F.concat(F.lit("/"), F.array_join("names.name", "/")).alias("template"))
-    rules = labelled.where("label IS NOT NULL").select("host", "shape", "rule", "label").distinct()
-    rules = named.join(rules, ["host", "shape"]).select("host", "template", "rule", "label").distinct()
-    purity = rules.groupBy("host", "template").agg(((F.count_if(F.col("label") == "block") + 1) / (F.count("*") + 2)).alias("purity"))
-    return named.join(purity, ["host", "template"], "left").select("host", "shape", "template", F.coalesce("purity", F.lit(0.5)).alias("purity"))
+    sized = named.join(counts.select("host", "shape", "n", "blocked"), ["host", "shape"])
+    templates = sized.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
+    hosts = templates.groupBy("host").agg((F.sum("blocked") / F.sum("n")).alias("host_blocked"))
+    smoothed = (1 - HOST_SHARE) * (F.col("blocked") / F.col("n")) + HOST_SHARE * F.col("host_blocked")
+    purity = templates.join(hosts, "host").select("host", "template", smoothed.alias("purity"))
+    return named.join(purity, ["host", "template"]).select("host", "shape", "template", "purity")
 
 
 def judge_urls(table: DataFrame, rules: Sequence[tuple[str, str]] = RULES, threshold: float = PURITY) -> DataFrame:
     """``allow`` or ``block`` for the ``url`` of every row of ``table`` (page_id, url).
 
     A rule decides where one fits: its host is the URL's or a parent domain,
-    and the path starts with the rule's.  Other URLs are blocked when at least the
-    share ``threshold`` of the rules on their path template block (see
-    ``path_templates``), and allowed otherwise.  A NULL url or one without a scheme has an empty host and path and
-    is allowed; repeated rows are judged alike; other columns are ignored.
+    and the path starts with the rule's.  Other URLs are blocked when the purity of
+    their path template is ``threshold`` or more (see ``path_templates``), and
+    allowed otherwise.  A NULL url or one without a scheme has an empty host and
+    path and is allowed, as is a URL without path segments that no rule fits;
+    repeated rows are judged alike; other columns are ignored.
     """
     host, path = url_parts(F.col("url"))
     judged = table.select("page_id", host.alias("host"), path.alias("path")).select(
@@ -100,7 +104,7 @@ def judge_urls(table: DataFrame, rules: Sequence[tuple[str, str]] = RULES, thres
     return judged.join(path_templates(judged), ["host", "shape"], "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce("label", F.when(F.col("purity") >= threshold, "block").otherwise("allow")).alias("verdict"),
-        F.coalesce("template", F.lit("/")).alias("template"), F.coalesce("purity", F.lit(0.5)).alias("purity"),
+        F.coalesce("template", F.lit("/")).alias("template"), F.coalesce("purity", F.lit(0.0)).alias("purity"),
     )
 
 

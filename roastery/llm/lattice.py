@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from roastery.llm.inputs import documents, held_out, stored, text_bytes
 from roastery.llm.simhash import LOWER
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 SPACE = "▁"  # how the vocabulary writes a word's beginning
 
 
@@ -56,6 +56,11 @@ class Lattice:
         return ahead[-1]
 
 
+def _number_type(words: int) -> str:
+    """The shortest number type for places in a list of so many words."""
+    return "<u2" if words <= 1 << 16 else "<i4"
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     """Documents in chunks of about CHUNK_BYTES, words replaced by their number in the chunk's word list."""
 
@@ -72,7 +77,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 "chunk": pa.array([first + number]), "words": pa.array([list(words)], pa.list_(pa.binary())),
                 "counts": pa.array([counts], pa.list_(pa.int64())), "doc_ids": pa.array([ids], pa.list_(pa.int64())),
                 "outs": pa.array([outs], pa.list_(pa.bool_())), "sizes": pa.array([sizes], pa.list_(pa.int64())),
-                "tokens": pa.array([flat.astype("<i4").tobytes()], pa.binary()),
+                "tokens": pa.array([flat.astype(_number_type(len(words))).tobytes()], pa.binary()),
             }
             return pa.RecordBatch.from_arrays(list(fields.values()), list(fields))
 
@@ -157,7 +162,7 @@ def score_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 if found:
                     place = found.field("place").to_numpy()
                     counts[place], values[place] = found.field("n").to_numpy(), found.field("value").to_numpy()
-                tokens = np.frombuffer(row["tokens"].as_py(), "<i4")
+                tokens = np.frombuffer(row["tokens"].as_py(), _number_type(len(counts)))
                 sizes = row["sizes"].values.to_numpy()
                 doc = np.repeat(np.arange(len(sizes)), sizes)
                 add = lambda x: np.bincount(doc, x[tokens], minlength=len(sizes))

@@ -70,6 +70,29 @@ def test_license_templates_and_phrases(spark):
     assert accepted == [True, True, True, False, False]
 
 
+def test_license_names_are_never_optional(spark, empty):
+    texts = ["licensed under the 4.0 License", "Licensed under a CC BY 4.0 license", "licensed under the Creative Commons Attribution-NonCommercial 4.0 International License"]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [found[i]["labels"] for i in range(3)] == ["", "cc-by,cc-by-4.0", "cc-by-nc-4.0"]
+    assert licenses.scan_licenses(empty).count() == 0
+
+
+def test_license_scan_matches_brute_force():
+    rng = random.Random(7)
+    template = "a b [[c]] {2} d [[e a]] b"
+    # Every reading of the template, as an expression over words that end in a blank.
+    plain = re.compile(r"(?<!\S)a b (c )?(\S+ ){0,2}d (e a )?b ")
+    automaton = licenses.compile_template(template)
+    phrases = {b"a b": "one", b"b a b": "two"}
+    for _ in range(500):
+        parts = rng.choices("abcde", k=rng.randint(0, 25))
+        text = " ".join(parts)
+        found = licenses.scan_text(text.encode(), [("notice", automaton)], phrases)
+        places = [k for p in phrases for k in range(len(parts)) if " ".join(parts[k : k + p.count(b" ") + 1]) == p.decode()]
+        assert found[:4] == (len(parts), len(places), min(places, default=None), max(places, default=None))
+        assert ("notice" in found[5]) == bool(plain.search(text + " "))
+
+
 def test_simhash_matches_brute_force(spark, docs, empty):
     def plain(text: str | None) -> int:
         parts = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").encode().split()
@@ -140,9 +163,9 @@ def test_url_rules_and_templates(spark, empty):
 def test_url_templates_do_not_depend_on_host_size(spark):
     pages = [f"/{branch}/{k}{end}" for branch, ends in (("de", ["", "", "", ".html"]), ("en", ["", "", ".html"])) for k, end in enumerate(ends)]
     one = [("one.com", p) for p in pages]  # one blocked branch beside a clean one
-    many = [("many.com", f"/{branch}/{k}{end}") for branch in ("de", "fr", "it", "en") for k, end in enumerate(["", "", ".html"])]
+    many = [("many.com", f"/{branch}/{k}{end}") for branch in ("de", "fr", "it", "es", "pt", "nl", "en") for k, end in enumerate(["", "", ".html"])]
     many += [("many.com", "/about/us/today")]
-    rules = [("one.com/de/", "block"), *[(f"many.com/{branch}/", "block") for branch in ("de", "fr", "it")]]
+    rules = [("one.com/de/", "block"), *[(f"many.com/{branch}/", "block") for branch in ("de", "fr", "it", "es", "pt", "nl")]]
     table = spark.createDataFrame([(i, f"http://{host}{path}") for i, (host, path) in enumerate(one + many)], "page_id int, url string")
     verdicts = []
     for times in (1, 1000):
@@ -154,6 +177,16 @@ def test_url_templates_do_not_depend_on_host_size(spark):
     assert blocked == {("one.com", p) for p in pages if p.startswith("/de/")} | {("many.com", p) for _, p in many if p != "/about/us/today"}
 
 
+def test_url_templates_extend_a_blocked_section_and_spare_clean_ones(spark):
+    blocked = [f"/de/{k}.html" for k in range(20)]
+    alike, clean = ["/DE/7.html", "/de-at/3.html"], ["/shop/cart/checkout", "/about", "/"]
+    paths = blocked + alike + clean
+    table = spark.createDataFrame([(i, f"http://example.com{p}") for i, p in enumerate(paths)], "page_id int, url string")
+    verdicts = {r["path"]: (r["rule"], r["verdict"]) for r in urls.judge_urls(table).collect()}
+    assert all(verdicts[p] == ("example.com/de/", "block") for p in blocked)
+    assert all(verdicts[p] == (None, "block") for p in alike) and all(verdicts[p] == (None, "allow") for p in clean)
+
+
 def test_url_templates_keep_deep_branches_apart(spark):
     paths = ["/a/b/c/d/good/x", "/a/b/c/d/bad/y/z"]
     found = urls.judge_urls(spark.createDataFrame([(i, f"http://x.com{p}") for i, p in enumerate(paths)], "page_id int, url string"))
@@ -174,6 +207,26 @@ def test_exact_duplicates_and_colliding_digests(spark, docs, empty, scratch):
     assert exact_stream.exact_duplicates(spark, f"{scratch}/empty").count() == 0
 
 
+def test_exact_duplicates_go_on_from_an_earlier_memory(spark, scratch):
+    schema = "doc_id bigint, text string"
+    batches = [[(1, "seen"), (2, "once"), (3, None)], [(4, "seen"), (5, "new"), (6, ""), (7, "new")], [(0, "seen"), (8, "once")]]
+    found = []
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{k}")
+        found.append({i: (r["keep_id"], r["group_size"], r["kept"]) for i, r in by_id(exact_stream.exact_duplicates(spark, f"{scratch}/{k}", f"{scratch}/memory")).items()})
+    assert found[0] == {1: (1, 1, True), 2: (2, 1, True), 3: (3, 1, True)}
+    assert found[1] == {4: (1, 2, False), 5: (5, 2, True), 6: (3, 2, False), 7: (5, 2, False)}
+    assert found[2] == {0: (0, 3, True), 8: (2, 2, False)}
+
+
+def test_colliding_digests_are_told_apart_from_remembered_texts(spark, scratch):
+    same = lambda text: exact_stream.F.lit("0")
+    for k, rows in enumerate([[(1, "seen")], [(2, "seen"), (3, "other"), (4, "other")]]):
+        spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/{k}")
+        found = by_id(exact_stream.exact_duplicates(spark, f"{scratch}/{k}", f"{scratch}/memory", same))
+    assert {i: (r["keep_id"], r["group_size"], r["kept"]) for i, r in found.items()} == {2: (1, 2, False), 3: (3, 2, True), 4: (3, 2, False)}
+
+
 def test_packing_covers_every_token_once(docs, empty):
     tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     pieces = packing.pack_documents(docs, packing.tokenizer_file("word_bpe_49k.json"), width=512).collect()

@@ -18,6 +18,8 @@ from roastery.llm.inputs import documents, held_out, stored, text_bytes
 from roastery.llm.simhash import LOWER
 
 CHUNK_BYTES = 2 << 20
+COMMON = 50  # words in at least one of so many chunks are shared with all tasks; together they are no longer than so many chunks
+COMMON_BYTES = 64  # of a word, at most, to be shared
 SPACE = "▁"  # how the vocabulary writes a word's beginning
 
 
@@ -128,15 +130,17 @@ def score_documents(docs: DataFrame, model: bytes) -> DataFrame:
     with add-one smoothing.  A NULL or empty text is its end alone; repeated
     rows are counted and scored repeatedly; other columns are ignored.
 
-    Words are counted over all rows and their values joined back to chunks of
-    documents, word list by word list, so no task or broadcast holds the whole
-    word table.
+    Words are counted over all rows.  The values of those that stand in many
+    chunks of documents are broadcast, a table whose size COMMON bounds; all
+    others are joined back to the chunks, so nothing holds the whole word table.
     """
+    spark = docs.sparkSession
     chunks = stored(_chunks(docs), "chunks")
     listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select(
         "chunk", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n")
     )
-    words = stored(listed.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    words = stored(listed.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("chunks")), "words")
+    is_common = (F.col("chunks") * COMMON >= chunks.count()) & (F.octet_length("word") <= COMMON_BYTES)
     texts = chunks.select(F.size(F.filter("outs", lambda out: ~out)).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
     seen = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     total, distinct = seen["n"] + texts, seen["v"] + (texts > 0)
@@ -148,18 +152,25 @@ def score_documents(docs: DataFrame, model: bytes) -> DataFrame:
             scores = [lattice.log_likelihood(w.decode("utf-8", "replace")) for w in batch["word"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(scores, pa.float64())], ["word", "n", "value"])
 
-    valued = words.mapInArrow(weigh, "word binary, n bigint, value double")
-    values = listed.drop("n").join(valued, "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "n", "value")).alias("found"))
+    weighed = lambda some: some.select("word", "n").mapInArrow(weigh, "word binary, n bigint, value double")
+    common = weighed(words.where(is_common)).toArrow()
+    places = {w: k for k, w in enumerate(common["word"].to_pylist())}
+    shared = spark.sparkContext.broadcast((places, common["n"].to_numpy(), common["value"].to_numpy()))
+    rare = listed.drop("n").join(F.broadcast(words.where(is_common).select("word")), "word", "left_anti")
+    values = rare.join(weighed(words.where(~is_common)), "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "n", "value")).alias("found"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = Lattice(SentencePieceProcessor(model_proto=model), pieces).end
         scale = math.log10(total + distinct + 1)
+        places, common_counts, common_values = shared.value
         for batch in batches:
             for k in range(len(batch)):
                 row = {name: batch[name][k] for name in batch.schema.names}
-                found = row["found"].values
-                counts, values = np.zeros(len(found) if found else 0, np.int64), np.zeros(len(found) if found else 0)
-                if found:
+                at = np.array([places.get(w, -1) for w in row["words"].as_py()], np.int64)
+                is_shared = at >= 0
+                counts, values = np.zeros(len(at), np.int64), np.zeros(len(at))
+                counts[is_shared], values[is_shared] = common_counts[at[is_shared]], common_values[at[is_shared]]
+                if found := row["found"].values:
                     place = found.field("place").to_numpy()
                     counts[place], values[place] = found.field("n").to_numpy(), found.field("value").to_numpy()
                 tokens = np.frombuffer(row["tokens"].as_py(), _number_type(len(counts)))
@@ -174,7 +185,7 @@ def score_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, [f.split(" ")[0] for f in SCORED.split(", ")])
 
-    return chunks.select("chunk", "doc_ids", "outs", "sizes", "tokens").join(values, "chunk", "left").drop("chunk").mapInArrow(add_up, SCORED)
+    return chunks.select("chunk", "words", "doc_ids", "outs", "sizes", "tokens").join(values, "chunk", "left").drop("chunk").mapInArrow(add_up, SCORED)
 
 
 SCORED = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"

@@ -289,6 +289,22 @@ def test_lattice_sums_all_splits_and_base_counts_words(docs, empty):
     assert lattice.score_documents(empty.selectExpr("*", "false AS held_out"), model).count() == 0
 
 
+def test_document_scores_add_up_words_shared_or_joined(docs, monkeypatch):
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    vocabulary_file = lattice.SentencePieceProcessor(model_proto=model)
+    # All texts teach: pieces are counted as the vocabulary splits the words, ends as its end piece.
+    tokens = ["".join(c.lower() if "A" <= c <= "Z" else c for c in t or "").split() for t in TEXTS]
+    pieces = Counter(i for t in tokens for ids in vocabulary_file.encode(t) for i in ids)
+    pieces[vocabulary_file.eos_id()] = len(TEXTS)
+    plain = lattice.Lattice(vocabulary_file, pieces)
+    expected = [(sum(map(plain.log_likelihood, t)) + plain.end) / math.log(10) for t in tokens]
+    for longest in (64, 4, 0):  # bytes of a shared word: nearly all, some and none are shared
+        monkeypatch.setattr(lattice, "COMMON_BYTES", longest)
+        found = by_id(lattice.score_documents(docs.selectExpr("*", "false AS held_out"), model))
+        assert all(math.isclose(found[i]["score"], score, rel_tol=1e-9) for i, score in enumerate(expected))
+
+
 def test_byte_bpe_round_trip(docs, empty):
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=bpe.read_ranks(path), special_tokens={})

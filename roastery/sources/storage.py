@@ -12,8 +12,11 @@ disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import hashlib
+import io
+import re
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -95,6 +98,25 @@ class _FS:
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def query_text(df: DataFrame) -> str:
+    """What ``df`` computes, as text that is the same in every session.
+
+    This is the analyzed plan with column ids numbered by first appearance.  It
+    names columns, conditions and literals but no input folders or rows.
+    """
+    conf, limit = df.sparkSession.conf, "spark.sql.debug.maxToStringFields"
+    before, printed = conf.get(limit), io.StringIO()
+    conf.set(limit, str((1 << 31) - 1))  # long column lists are shortened otherwise
+    try:
+        with contextlib.redirect_stdout(printed):
+            df.explain(extended=True)
+    finally:
+        conf.set(limit, before)
+    plan = printed.getvalue().partition("== Analyzed Logical Plan ==")[2].partition("== Optimized Logical Plan ==")[0]
+    numbers: dict[str, int] = {}
+    return re.sub(r"(#|\b[xyz]_)(\d+)", lambda m: f"{m[1]}{numbers.setdefault(m[0], len(numbers))}", plan)
+
+
 def warehouse_for(spark: SparkSession) -> "Warehouse":
     """The warehouse under the session's table folder.
 
@@ -191,14 +213,15 @@ class Warehouse:
     ) -> DataFrame:
         """Recompute a stored result, applying a changed definition by policy.
 
-        ``definition`` names the query that computes the result (with its
-        output schema it forms a fingerprint stored beside the table).  When
+        ``definition`` names the query that computes the result; with its
+        output schema and ``query_text`` it forms a fingerprint stored beside
+        the table, so a changed filter is a changed definition.  When
         the fingerprint differs from the stored one: ``apply`` republishes
         under the new definition, ``continue`` keeps the stored result as it
         is, ``fail`` raises ``DefinitionChanged``.  An unchanged definition
         is simply recomputed.
         """
-        fingerprint = hashlib.md5(f"{definition}\n{df.schema.json()}".encode()).hexdigest()
+        fingerprint = hashlib.md5(f"{definition}\n{df.schema.json()}\n{query_text(df)}".encode()).hexdigest()
         marker = f"{self.table_path(name)}/{DEFINITION}"
         if self.exists(name) and self.fs.exists(marker):
             stored = self.fs.read_text(marker).strip()

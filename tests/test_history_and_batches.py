@@ -17,7 +17,7 @@ from roastery.operators.microbatch import DayBatchedFact
 from roastery.plans import events as event_plans
 from roastery.plans import history
 from roastery.sources.landing import LandingGap, RawTables, apply_changes, land_day, latest_per_key
-from roastery.sources.storage import Warehouse
+from roastery.sources.storage import DefinitionChanged, Warehouse
 
 T = dt.datetime
 ADDRESS_LOG = (
@@ -279,8 +279,20 @@ def test_partition_delete_insert_moves_keys_and_clears_empty_partitions(spark, s
     assert sorted(tuple(r) for r in wh.read_partitioned("t").select("k", "v", "p").collect()) == got
 
 
+def test_refresh_notices_a_changed_filter_but_not_new_rows(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    for day, rows in enumerate([[(1, 5), (2, 7)], [(1, 6), (3, 9)]]):
+        spark.createDataFrame(rows, "k int, v int").write.parquet(f"{scratch}/day{day}")
+    totals = lambda day, least: spark.read.parquet(f"{scratch}/day{day}").where(f"k >= {least}").groupBy("k").sum("v")
+    wh.refresh("totals", totals(0, 1), "totals")
+    assert sorted(map(tuple, wh.refresh("totals", totals(1, 1), "totals", "fail").collect())) == [(1, 6), (3, 9)]
+    with pytest.raises(DefinitionChanged):
+        wh.refresh("totals", totals(1, 2), "totals", "fail")
+    assert wh.refresh("totals", totals(1, 2), "totals", "continue").count() == 2
+    assert [tuple(r) for r in wh.refresh("totals", totals(1, 2), "totals", "apply").collect()] == [(3, 9)]
+
+
 def test_refresh_applies_keeps_or_refuses_a_changed_definition(spark, scratch):
-    from roastery.sources.storage import DefinitionChanged
 
     wh = Warehouse(spark, scratch)
     v1 = spark.createDataFrame([(1,)], "x int")

@@ -293,7 +293,6 @@ def test_refresh_notices_a_changed_filter_but_not_new_rows(spark, scratch):
 
 
 def test_refresh_applies_keeps_or_refuses_a_changed_definition(spark, scratch):
-
     wh = Warehouse(spark, scratch)
     v1 = spark.createDataFrame([(1,)], "x int")
     wh.refresh("daily", v1, "sum of x")

@@ -42,10 +42,15 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared folder and read it back, for wide rows of which later steps need few columns."""
+def stored(df: DataFrame, purpose: str, rows_at_once: int | None = None) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back, for wide rows of which later steps need few columns.
+
+    Writing and reading hold a whole row group in memory, by default at least a
+    hundred rows; ``rows_at_once`` bounds it for rows of megabytes.
+    """
     folder = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    writer = df.write.option("parquet.block.row.count.limit", rows_at_once) if rows_at_once else df.write
+    writer.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

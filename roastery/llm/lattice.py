@@ -18,6 +18,7 @@ from roastery.llm.inputs import documents, held_out, stored, text_bytes
 from roastery.llm.simhash import LOWER
 
 CHUNK_BYTES = 2 << 20
+CHUNKS_AT_ONCE = 4  # that a task holds in memory while it writes or reads them
 COMMON = 50  # words in at least one of so many chunks are shared with all tasks; together they are no longer than so many chunks
 COMMON_BYTES = 64  # of a word, at most, to be shared
 SPACE = "▁"  # how the vocabulary writes a word's beginning
@@ -135,7 +136,7 @@ def score_documents(docs: DataFrame, model: bytes) -> DataFrame:
     others are joined back to the chunks, so nothing holds the whole word table.
     """
     spark = docs.sparkSession
-    chunks = stored(_chunks(docs), "chunks")
+    chunks = stored(_chunks(docs), "chunks", CHUNKS_AT_ONCE)
     listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select(
         "chunk", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n")
     )

@@ -9,8 +9,10 @@ import random
 import re
 import zlib
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 import xxhash
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from roastery.llm import bpe, components, exact_stream, fuzzy_lines, language, lattice, licenses, packing, simhash, syncmers, urls
+from roastery.llm import bpe, components, exact_stream, fuzzy_lines, inputs, language, lattice, licenses, packing, simhash, syncmers, urls
 
 SCHEMA = "doc_id bigint, text string, lang string, component string, size int"  # the last two clash with names used inside
 
@@ -305,6 +307,18 @@ def test_document_scores_add_up_words_shared_or_joined(docs, monkeypatch):
         assert all(math.isclose(found[i]["score"], score, rel_tol=1e-9) for i, score in enumerate(expected))
 
 
+def test_few_wide_chunks_are_held_at_once(spark, monkeypatch):
+    monkeypatch.setattr(lattice, "CHUNK_BYTES", 1)
+    table = spark.range(40).coalesce(1).selectExpr("id AS doc_id", "'some words' AS text", "false AS held_out")
+    kept = []
+    monkeypatch.setattr(lattice, "stored", lambda df, *how: kept.append(inputs.stored(df, *how)) or kept[-1])
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
+        assert lattice.score_documents(table, file.read()).count() == 40
+    groups = [pq.ParquetFile(urlparse(f).path).metadata for f in kept[0].inputFiles()]
+    rows = [g.row_group(k).num_rows for g in groups for k in range(g.num_row_groups)]
+    assert sum(rows) == 40 and max(rows) <= lattice.CHUNKS_AT_ONCE
+
+
 def test_byte_bpe_round_trip(docs, empty):
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=bpe.read_ranks(path), special_tokens={})

@@ -16,6 +16,7 @@ from roastery.operators.pivot import pivot_sum
 from roastery.operators.ranking import global_ntile
 from roastery.plans import marts, quality
 from roastery.schemas import model_schema
+from roastery.session import SMALL_TASKS, small_tasks
 
 D = Decimal
 
@@ -283,3 +284,15 @@ def test_metric_rollup_grains(spark):
     assert out == {("a", dt.date(2029, 10, 1)): D("3.00"), (None, dt.date(2029, 11, 1)): D("4.00")}
     with pytest.raises(ValueError):
         period_start("ts", "fortnight")
+
+
+def test_small_tasks_bound_the_keys_a_task_groups(spark):
+    before = {key: spark.conf.get(key, None) for key in SMALL_TASKS}
+
+    def most_keys_in_a_task() -> int:
+        groups = spark.range(12_000_000).repartition("id").checkpoint()
+        return groups.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    with small_tasks(spark):
+        assert most_keys_in_a_task() < 2_500_000
+    assert {key: spark.conf.get(key, None) for key in SMALL_TASKS} == before

@@ -19,7 +19,7 @@ from roastery.functions.dates import to_ntz
 from roastery.operators.scd2 import HISTORY_COLS, version_id
 from roastery.plans.history import FIRST_RUN_AT, ORDER_STATUS_COLS
 from roastery.schemas import raw_schema
-from roastery.session import checkpoint_dir
+from roastery.session import checkpoint_dir, small_tasks
 from roastery.sources.keyed import WIDTH, KeyedTable
 from roastery.sources.storage import Warehouse
 from roastery.streaming.events import FILES_PER_BATCH
@@ -42,6 +42,11 @@ class StatusHistorySink:
         self.closed = f"{name}_closed"
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        # A stream's batches belong to a session of their own, stored tables to the warehouse's.
+        with small_tasks(batch.sparkSession), small_tasks(self.warehouse.spark):
+            self._merge(batch, batch_id)
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         newest = F.max(F.struct(F.col("updated_at").alias("at"), "log_id", "status", F.col("updated_at").alias("shown")))
         landed = batch.groupBy("order_id", F.greatest("_batch_day", F.lit(1)).alias("_day")).agg(newest.alias("_row"))
         landed, folder = self.warehouse.stage(self.name, landed)

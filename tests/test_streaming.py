@@ -11,6 +11,7 @@ import pytest
 from roastery.plans.history import snap_order_status
 from roastery.plans.marts import fct_events
 from roastery.schemas import raw_schema
+from roastery.session import SMALL_TASKS
 from roastery.sources.raw import Sources
 from roastery.sources.storage import Warehouse
 from roastery.streaming.events import EventFactSink, run_until_caught_up, stream_events
@@ -155,3 +156,17 @@ def test_status_stream_restarts_from_its_checkpoint(spark, scratch):
         log.where(days).coalesce(1).write.mode("append").parquet(landing)
         run_until_caught_up(stream_order_status(spark, landing, sink, checkpoint))
     assert_same_rows(rows_of_spark(sink.read()), rows_of_spark(snap_order_status(log)))
+
+
+def test_status_batches_are_dealt_to_small_tasks(spark, scratch):
+    sizes = []
+
+    class Watched(Warehouse):
+        def stage(self, name, df):
+            sizes.extend(s.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") for s in (df.sparkSession, self.spark))
+            return super().stage(name, df)
+
+    landing = os.path.join(scratch, "landing")
+    Sources(spark, data_dir("sf0.001")).table(LOG).coalesce(1).write.parquet(landing)
+    run_until_caught_up(stream_order_status(spark, landing, StatusHistorySink(Watched(spark, os.path.join(scratch, "wh")), "statuses")))
+    assert sizes and set(sizes) == {SMALL_TASKS["spark.sql.adaptive.advisoryPartitionSizeInBytes"]}

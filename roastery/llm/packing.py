@@ -24,6 +24,7 @@ END_ID = 2
 CUT_COST = 4
 BLOCK_TOKENS = 1 << 20
 CACHED_WORDS = 1_000_000
+WORDS_A_CALL = 500
 SENTENCE_ENDS = b".!?"
 
 
@@ -61,19 +62,33 @@ class WordTokens:
         self.index: dict[bytes, int] = {}
         self.ids, self.starts, self.counts, self.stops = GrowingArray(np.uint32), GrowingArray(np.int64), GrowingArray(np.int64), GrowingArray(bool)
 
+    def _encode_new(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` in a row, and how many each word has."""
+        encode = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)]
+        # A call costs more than a word, so many words share one, with a NUL after each to tell them apart.
+        shared = [b" \0 ".join([*words[at : at + WORDS_A_CALL], b""]) for at in range(0, len(words), WORDS_A_CALL)]
+        ids = np.concatenate([np.array(found, np.uint32) for found in encode(shared)])
+        [mark] = encode([b"\0"])
+        ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+        if len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        # Some word holds a NUL itself, or the tokenizer has no id for it alone.
+        found = encode(words)
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()), counts
+
     def learn(self, texts: list[list[bytes]]) -> None:
         if len(self.index) > CACHED_WORDS:
             self.clear()
         new = [w for w in set().union(*texts) if w not in self.index]
         if not new:
             return
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
+        ids, counts = self._encode_new(new)
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
         self.starts.extend(self.ids.size + counts.cumsum() - counts)
         self.counts.extend(counts)
         self.stops.extend(np.fromiter((w[-1] in SENTENCE_ENDS for w in new), bool, len(new)))
-        self.ids.extend(np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()))
+        self.ids.extend(ids)
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a text, and the positions after its sentences."""

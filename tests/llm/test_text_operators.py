@@ -247,6 +247,26 @@ def test_packing_covers_every_token_once(docs, empty):
     assert packing.pack_documents(empty, packing.tokenizer_file("word_bpe_49k.json")).count() == 0
 
 
+def test_new_words_share_calls_of_the_tokenizer_and_keep_their_own_ids():
+    tokens = packing.WordTokens(packing.Tokenizer.from_str(packing.tokenizer_file("word_bpe_49k.json")))
+    plain, calls = tokens.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return plain.encode_batch_fast(texts, **options)
+
+    tokens.tokenizer = Counted()
+    words = [f"w{k}x,{k}".encode() for k in range(1200)] + ["\u00a0".encode(), "\u0308e".encode(), b"it's", b"<|endoftext|>"]
+    # Made up for the test: words that hold the character put between words.
+    for new, most in ((words, 10), ([b"a\0b", b"\0", b"c\0\0"], 10)):
+        calls.clear()
+        tokens.learn([new])
+        assert sum(calls) <= most
+        for word in new:
+            assert tokens.encode([word])[0].tolist() == plain.encode(word.decode(), add_special_tokens=False).ids
+
+
 def test_window_cuts_cost_least():
     rng = random.Random(4)
     for _ in range(200):

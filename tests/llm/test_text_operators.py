@@ -400,6 +400,30 @@ def test_similar_lines_are_grouped_in_every_band_and_no_others(spark):
         assert not left
 
 
+def test_every_line_under_a_crowded_key_is_compared_with_all_others():
+    # Made-up rows (key, line, odd): under one key 40 lines of 10 words, in two batches; under another as many as are compared at once.
+    rows = np.array([(1, k << 8 | 10, 0) for k in range(40)] + [(2, k << 8 | 10, 0) for k in range(fuzzy_lines.Meetings.WHOLE)], np.int64)
+    for cuts in ([], [5], [8], [9], [20, 41], [41, 42, 47]):
+        meetings, pairs, crowded = fuzzy_lines.Meetings(0.8), set(), []
+        for part in np.split(rows, cuts):
+            found, many = meetings.pairs(part)
+            pairs |= {(min(p), max(p)) for p in found[found[:, 0] != found[:, 1]].tolist()}
+            crowded += many.tolist()
+        assert sorted(crowded) == rows[:40].tolist()
+        few = rows[40:, 1].tolist()
+        assert pairs >= {(a, b) for a in few for b in few if a < b}
+
+
+def test_lines_left_apart_under_a_crowded_key_are_paired(spark):
+    # Made-up digests, whose last byte is the number of words: 1 to 30 are near copies, 31 to 33 are not grouped yet, 34 is much longer.
+    lines = [k << 8 | (10 if k < 34 else 50) for k in range(1, 35)]
+    crowded = spark.createDataFrame([(7, line, 0) for line in lines], "key bigint, line bigint, odd bigint")
+    groups = spark.createDataFrame([(line, lines[0]) for line in lines[:30]], "node bigint, component bigint")
+    with inputs.passing_tables(spark) as store:
+        found = [tuple(r) for r in fuzzy_lines._left_apart(crowded, groups, 0.8, store).collect()]
+    assert sorted(found) == sorted((a, b) for b in lines[30:33] for a in lines if a < b)
+
+
 def test_lines_of_rows_that_share_an_id_or_have_none(spark):
     shared, own = "a line that several documents hold", "this line stands in one row only"
     rows = [(1, f"{shared}\nx", "k"), (1, f"{own}\n{shared}", "k"), (None, f"{shared}\nanother line of a row without id", "k"), (None, None, "k"), (2, own, "k")]

@@ -42,3 +42,12 @@ def test_run_packs_documents_and_takes_an_empty_table(spark, docs, scratch):
     assert {r["doc_id"] for r in packed} >= set(range(12)) and all(len(r["ids"]) == r["length"] for r in packed)
     docs.limit(0).write.parquet(f"{scratch}/none/documents.parquet")
     assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
+
+
+def test_edited_lines_go_where_many_lines_share_all_words(spark):
+    # Made up for the test: 60 orders of the same 20 words, each again with its first word moved to the end.
+    rng, words = random.Random(3), [f"word{k}" for k in range(20)]
+    orders = [rng.sample(words, 20) for _ in range(60)]
+    lines = [" ".join(order) for order in orders] + [" ".join(order[1:] + order[:1]) for order in orders]
+    left = corpus_pipeline.distinct_lines(spark, spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string"), "").collect()
+    assert {r["doc_id"]: r["text"] for r in left} == {i: line if i < 60 else "" for i, line in enumerate(lines)}

@@ -400,6 +400,15 @@ def test_similar_lines_are_grouped_in_every_band_and_no_others(spark):
         assert not left
 
 
+def test_no_similar_lines_are_missed(spark):
+    lines = [" ".join(line) for line in edited_lines(random.Random(4), 1000)]
+    # Made up for the test: the longer line has one edit more than the shorter one alone would allow.
+    lines += ["a b c d e f g h i", "a b c d x e f g h j", "k l m n o", "k l m n p"]
+    keep = {r["doc_id"]: r["keep_doc_id"] for r in fuzzy_lines.line_groups(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")).collect()}
+    near = [i for i in range(0, len(lines), 2) if min(len(line.split()) for line in lines[i : i + 2]) >= 5 and fuzzy_lines.similar(lines[i].encode(), lines[i + 1].encode())]
+    assert len(near) > 900 and [i for i in near if keep[i] != keep[i + 1]] == []
+
+
 def test_every_line_under_a_crowded_key_is_compared_with_all_others():
     # Made-up rows (key, line, odd): under one key 40 lines of 10 words, in two batches; under another as many as are compared at once.
     rows = np.array([(1, k << 8 | 10, 0) for k in range(40)] + [(2, k << 8 | 10, 0) for k in range(fuzzy_lines.Meetings.WHOLE)], np.int64)
